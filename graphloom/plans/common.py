@@ -1,0 +1,18 @@
+"""Small helpers shared by the jobs."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def side_by_side(*one_row_frames: DataFrame) -> DataFrame:
+    """Put the columns of several one-row aggregates into one row.
+
+    Each input is a global aggregate (exactly one row), joined on a constant
+    key, so the join never holds more than one row per side.
+    """
+    result = one_row_frames[0].withColumn("_one", F.lit(1))
+    for frame in one_row_frames[1:]:
+        result = result.join(frame.withColumn("_one", F.lit(1)), "_one")
+    return result.drop("_one")
