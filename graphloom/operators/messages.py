@@ -16,6 +16,7 @@ vertex are ready to be sent on in the next round without another join.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +34,9 @@ class EdgeLayout:
     has no outgoing edges (it then never sends).
     """
 
-    def __init__(self, edges: DataFrame, chunk: int = DEFAULT_CHUNK):
+    def __init__(self, edges: DataFrame, chunk: int = DEFAULT_CHUNK, partitions: int | None = None):
+        spark = edges.sparkSession
+        partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
         pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("c"))
         per_src = pairs.groupBy("src").agg(
             F.sum("c").alias("out_degree"), F.count(F.lit(1)).alias("fanout")
@@ -58,9 +61,20 @@ class EdgeLayout:
                 "k_dst",
             )
         )
-        self.edges = reliable(laid.repartition("src", "salt"))
+        # The reliable copy bounds the lineage; re-partitioning it with an
+        # explicit count and caching the result gives a relation whose hash
+        # partitioning Spark knows, so every round's join shuffles only the
+        # senders and reads the edges where they are.
+        self.edges = (
+            reliable(laid)
+            .repartition(partitions, "src", "salt")
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
         self.slices = slices.select("id", "k")
 
+    def release(self) -> None:
+        self.edges.unpersist(blocking=False)
+
     def with_slices(self, vertices: DataFrame) -> DataFrame:
         """Attach ``k`` (null for vertices without outgoing edges) to ``vertices``."""
         return vertices.join(self.slices, "id", "left")
@@ -77,8 +91,11 @@ class EdgeLayout:
             F.explode(F.sequence(F.lit(0), F.col("k") - 1)).alias("salt"),
             *[F.col(v).alias(f"_v_{v}") for v in values],
         )
+        # The senders are the build side of a shuffle-hash join: they are
+        # shuffled to the edges' partitioning and hashed per task, while the
+        # edges are read in place and never shuffled or broadcast.
         return (
-            self.edges.join(out, ["src", "salt"])
+            self.edges.join(out.hint("shuffle_hash"), ["src", "salt"])
             .groupBy(F.col("dst").alias("id"))
             .agg(
                 F.first("k_dst").alias("k"),
