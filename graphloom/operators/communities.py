@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphloom.operators.graph import Graph
-from graphloom.session import RoundKeeper, reliable
+from graphloom.session import RoundKeeper, pinned, reliable
 
 
 # --------------------------------------------------------------------------
@@ -29,16 +29,17 @@ def label_propagation(g: Graph, max_iter: int = 5) -> DataFrame:
     bounded number of rows per map task.
     """
     spark = g.vertices.sparkSession
-    votes_along = reliable(
+    votes_along = pinned(
         g.edges.select(F.col("dst").alias("receiver"), F.col("src").alias("sender")).unionByName(
             g.edges.select(F.col("src").alias("receiver"), F.col("dst").alias("sender"))
-        )
+        ),
+        "sender",
     )
     keeper = RoundKeeper(spark)
     state = keeper.keep(g.vertex_ids().select("id", F.col("id").alias("label")))
     for _ in range(max_iter):
         ballots = votes_along.join(
-            state.select(F.col("id").alias("sender"), "label"), "sender"
+            state.select(F.col("id").alias("sender"), "label").hint("shuffle_hash"), "sender"
         )
         tally = ballots.groupBy("receiver", "label").agg(F.count(F.lit(1)).alias("votes"))
         best = tally.groupBy(F.col("receiver").alias("id")).agg(
@@ -170,6 +171,8 @@ def strong_components(g: Graph, max_rounds: int | None = None) -> DataFrame:
             )
         )
         # 2. forward and backward minimum labels inside each part
+        by_src = pinned(inside, "src")
+        by_dst = pinned(inside, "dst")
         inner = RoundKeeper(spark)
         state = inner.keep(
             alive.select(
@@ -182,12 +185,12 @@ def strong_components(g: Graph, max_rounds: int | None = None) -> DataFrame:
         )
         while True:
             fmsg = (
-                inside.join(state.where("fc").select(F.col("id").alias("src"), "fwd"), "src")
+                by_src.join(state.where("fc").select(F.col("id").alias("src"), "fwd").hint("shuffle_hash"), "src")
                 .groupBy(F.col("dst").alias("id"))
                 .agg(F.min("fwd").alias("fm"))
             )
             bmsg = (
-                inside.join(state.where("bc").select(F.col("id").alias("dst"), "bwd"), "dst")
+                by_dst.join(state.where("bc").select(F.col("id").alias("dst"), "bwd").hint("shuffle_hash"), "dst")
                 .groupBy(F.col("src").alias("id"))
                 .agg(F.min("bwd").alias("bm"))
             )
@@ -215,6 +218,8 @@ def strong_components(g: Graph, max_rounds: int | None = None) -> DataFrame:
             state.where(F.col("fwd") != F.col("bwd")).select("id", F.xxhash64("fwd", "bwd").alias("part"))
         )
         inner.release_all()
+        by_src.unpersist(blocking=False)
+        by_dst.unpersist(blocking=False)
     if not found:
         return g.vertex_ids().select("id", F.col("id").alias("component"))
     result = found[0]

@@ -86,3 +86,16 @@ def reliable(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` to the session's reliable folder and return the copy."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def pinned(df: DataFrame, *columns: str, partitions: int | None = None) -> DataFrame:
+    """A reliable copy of ``df``, hash-partitioned by ``columns`` and cached.
+
+    Loops that join the same large table every round use this so that the
+    table is shuffled once: the planner knows the cached relation's
+    partitioning and only moves the small per-round side to meet it. The
+    checkpoint underneath bounds recomputation if cached blocks are lost.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return reliable(df).repartition(n, *columns).persist(StorageLevel.MEMORY_AND_DISK)
