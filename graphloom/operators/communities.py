@@ -7,12 +7,16 @@ after their smallest member id, in the id's own type and order.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphloom.operators.graph import Graph
 from graphloom.session import RoundKeeper, pinned, reliable
 
+log = logging.getLogger(__name__)
+
 
 # --------------------------------------------------------------------------
 # Label propagation
@@ -108,6 +112,7 @@ def connected_components(g: Graph, max_rounds: int | None = None) -> DataFrame:
         small = spokes.unionByName(low2.select("a", F.col("m").alias("b"))).distinct()
         pairs = keeper.keep(small)
         after = _fingerprint(pairs)
+        log.info("connected components round %d: %d pairs", rounds, after[0])
         keeper.release_older()
         if after == before:
             break

@@ -100,6 +100,23 @@ class Graph:
         touched = self.edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
         return Graph(self.vertices.join(touched, "id", "left_semi"), self.edges)
 
+    # ----------------------------------------------------------- reciprocity
+    def reciprocity(self) -> DataFrame:
+        """One row: ``edges`` (non-self edges), ``reciprocated`` (those whose
+        reverse edge exists) and their ``ratio`` (null without edges).
+
+        Each edge is checked by a semi join against the distinct reversed
+        pairs, so parallel edges count separately but are looked up once.
+        """
+        edges = self.edges.where(F.col("src") != F.col("dst")).select("src", "dst")
+        reverse = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")).distinct()
+        returned = edges.join(reverse, ["src", "dst"], "left_semi")
+        counts = edges.agg(F.count(F.lit(1)).alias("edges")).withColumn("_one", F.lit(1)).join(
+            returned.agg(F.count(F.lit(1)).alias("reciprocated")).withColumn("_one", F.lit(1)), "_one"
+        )
+        ratio = F.when(F.col("edges") > 0, F.col("reciprocated") / F.col("edges"))
+        return counts.select("edges", "reciprocated", ratio.cast("double").alias("ratio"))
+
     # --------------------------------------------------------------- helpers
     def vertex_ids(self) -> DataFrame:
         return self.vertices.select("id")

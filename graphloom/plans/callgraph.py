@@ -127,6 +127,32 @@ def approx_distinct_callees(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.groupBy("src").agg(F.count(F.lit(1)).cast("double").alias("distinct_callees"))
 
 
+def call_reciprocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of calls between two different subscribers that have a call back.
+
+    Every distinct call counts; a call is returned when the callee ever
+    called the caller.
+    """
+    return call_graph(spark, data_dir).reciprocity()
+
+
+def late_call_records(spark: SparkSession, data_dir: str, late_after_seconds: int = 86_400) -> DataFrame:
+    """Per arrival day: distinct call records, those arriving late, and the largest delay.
+
+    A record is late when it arrived more than ``late_after_seconds`` after
+    the call started. This sizes the state that exact streaming
+    deduplication must keep and shows whether a watermark would drop data.
+    """
+    calls = read_table(spark, data_dir, "calls").select("call_id", "started_at", "received_at")
+    once = calls.dropDuplicates(["call_id"])
+    delay = F.col("received_at").cast("long") - F.col("started_at").cast("long")
+    return once.groupBy(F.to_date("received_at").alias("arrival_day")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(delay > F.lit(late_after_seconds), 1)).alias("late_records"),
+        F.max(delay).alias("max_delay_seconds"),
+    )
+
+
 # --------------------------------------------------------------- pagerank
 def pagerank_edge_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every call edge with its PageRank transition weight ``1 / outDegree(src)``."""
@@ -312,3 +338,21 @@ JOIN p p3 ON p3.u = p1.v AND p3.v = p2.v
 """
 
 CALL_RECORDS_SQL = "SELECT * FROM calls"
+
+CALL_RECIPROCITY_SQL = CALL_EDGES_SQL + """
+, n AS (SELECT src, dst FROM e WHERE src <> dst)
+SELECT count(*) AS edges,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM n r WHERE r.src = n.dst AND r.dst = n.src)) AS reciprocated,
+       CASE WHEN count(*) > 0 THEN
+         count(*) FILTER (WHERE EXISTS (SELECT 1 FROM n r WHERE r.src = n.dst AND r.dst = n.src)) / count(*)
+       END::DOUBLE AS ratio
+FROM n
+"""
+
+LATE_CALL_RECORDS_SQL = """
+WITH once AS (SELECT DISTINCT call_id, started_at, received_at FROM calls)
+SELECT CAST(received_at AS DATE) AS arrival_day, count(*) AS records,
+       count(*) FILTER (WHERE epoch(received_at) - epoch(started_at) > 86400) AS late_records,
+       CAST(max(floor(epoch(received_at)) - floor(epoch(started_at))) AS BIGINT) AS max_delay_seconds
+FROM once GROUP BY 1
+"""

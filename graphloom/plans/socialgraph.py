@@ -17,7 +17,6 @@ from graphloom.operators.graph import Graph, dangling_edges as quarantine_rows,
 from graphloom.operators.tables import count_where as count_rows_where
 from graphloom.operators.tables import global_min as table_min
 from graphloom.operators.tables import rank_rows
-from graphloom.plans.common import side_by_side
 from graphloom.sources.files import write_parquet
 from graphloom.sources.tables import read_table
 
@@ -127,14 +126,7 @@ def friend_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reciprocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of non-self links whose reverse link exists."""
-    edges = social_graph(spark, data_dir).edges.where(F.col("src") != F.col("dst"))
-    reverse = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")).distinct()
-    returned = edges.join(reverse, ["src", "dst"], "left_semi")
-    total = edges.agg(F.count(F.lit(1)).alias("edges"))
-    back = returned.agg(F.count(F.lit(1)).alias("reciprocated"))
-    row = side_by_side(total, back)
-    ratio = F.when(F.col("edges") > 0, F.col("reciprocated") / F.col("edges"))
-    return row.select("edges", "reciprocated", ratio.cast("double").alias("ratio"))
+    return social_graph(spark, data_dir).reciprocity()
 
 
 # ----------------------------------------------------------------- search
