@@ -146,6 +146,7 @@ def strong_components(g: Graph, max_rounds: int | None = None) -> DataFrame:
     reached, the job fails.
     """
     spark = g.vertices.sparkSession
+    id_type = g.vertices.schema["id"].dataType
     links = reliable(
         g.edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
     )
@@ -157,6 +158,7 @@ def strong_components(g: Graph, max_rounds: int | None = None) -> DataFrame:
         rounds += 1
         if max_rounds is not None and rounds > max_rounds:
             raise RuntimeError(f"strong components did not finish in {max_rounds} rounds")
+        log.info("strong components round %d: start", rounds)
         inside = reliable(
             links.join(rest.select(F.col("id").alias("src"), F.col("part").alias("ps")), "src")
             .join(rest.select(F.col("id").alias("dst"), F.col("part").alias("pd")), "dst")
@@ -166,7 +168,9 @@ def strong_components(g: Graph, max_rounds: int | None = None) -> DataFrame:
         # 1. trim
         has_in = inside.select(F.col("dst").alias("id")).distinct()
         has_out = inside.select(F.col("src").alias("id")).distinct()
+        log.info("strong components round %d: edges inside parts", rounds)
         alive = reliable(rest.join(has_in, "id", "left_semi").join(has_out, "id", "left_semi").select("id"))
+        log.info("strong components round %d: trimmed", rounds)
         found.append(
             reliable(rest.join(alive, "id", "left_anti").select("id", F.col("id").alias("component")))
         )
@@ -176,6 +180,7 @@ def strong_components(g: Graph, max_rounds: int | None = None) -> DataFrame:
             )
         )
         # 2. forward and backward minimum labels inside each part
+        log.info("strong components round %d: remaining edges", rounds)
         by_src = pinned(inside, "src")
         by_dst = pinned(inside, "dst")
         inner = RoundKeeper(spark)
@@ -189,29 +194,25 @@ def strong_components(g: Graph, max_rounds: int | None = None) -> DataFrame:
             )
         )
         while True:
-            fmsg = (
-                by_src.join(state.where("fc").select(F.col("id").alias("src"), "fwd").hint("shuffle_hash"), "src")
-                .groupBy(F.col("dst").alias("id"))
-                .agg(F.min("fwd").alias("fm"))
-            )
-            bmsg = (
-                by_dst.join(state.where("bc").select(F.col("id").alias("dst"), "bwd").hint("shuffle_hash"), "dst")
-                .groupBy(F.col("src").alias("id"))
-                .agg(F.min("bwd").alias("bm"))
-            )
-            nxt = (
-                state.join(fmsg, "id", "left")
-                .join(bmsg, "id", "left")
-                .select(
-                    "id",
-                    F.least("fwd", "fm").alias("fwd"),
-                    F.least("bwd", "bm").alias("bwd"),
-                    F.coalesce(F.col("fm") < F.col("fwd"), F.lit(False)).alias("fc"),
-                    F.coalesce(F.col("bm") < F.col("bwd"), F.lit(False)).alias("bc"),
-                )
+            # Forward minima travel along edges, backward minima against
+            # them; both streams meet in one aggregation per vertex.
+            forward = by_src.join(
+                state.where("fc").select(F.col("id").alias("src"), "fwd").hint("shuffle_hash"), "src"
+            ).select(F.col("dst").alias("id"), F.col("fwd").alias("fm"), F.lit(None).cast(id_type).alias("bm"))
+            backward = by_dst.join(
+                state.where("bc").select(F.col("id").alias("dst"), "bwd").hint("shuffle_hash"), "dst"
+            ).select(F.col("src").alias("id"), F.lit(None).cast(id_type).alias("fm"), F.col("bwd").alias("bm"))
+            msgs = forward.unionByName(backward).groupBy("id").agg(F.min("fm").alias("fm"), F.min("bm").alias("bm"))
+            nxt = state.join(msgs, "id", "left").select(
+                "id",
+                F.least("fwd", "fm").alias("fwd"),
+                F.least("bwd", "bm").alias("bwd"),
+                F.coalesce(F.col("fm") < F.col("fwd"), F.lit(False)).alias("fc"),
+                F.coalesce(F.col("bm") < F.col("bwd"), F.lit(False)).alias("bc"),
             )
             state = inner.keep(nxt)
             moving = state.agg(F.max((F.col("fc") | F.col("bc")).cast("int"))).first()[0]
+            log.info("strong components round %d: labels %s", rounds, "moving" if moving else "settled")
             inner.release_older()
             if not moving:
                 break
