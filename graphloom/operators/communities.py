@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphloom.operators.graph import Graph
-from graphloom.session import RoundKeeper, pinned, reliable
+from graphloom.operators.messages import DEFAULT_CHUNK, SlicedTable
+from graphloom.session import RoundKeeper, reliable
 
 log = logging.getLogger(__name__)
 
@@ -21,7 +22,7 @@ log = logging.getLogger(__name__)
 # --------------------------------------------------------------------------
 # Label propagation
 # --------------------------------------------------------------------------
-def label_propagation(g: Graph, max_iter: int = 5) -> DataFrame:
+def label_propagation(g: Graph, max_iter: int = 5, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """``id, label`` after exactly ``max_iter`` synchronous voting rounds.
 
     Every edge ``u->v`` gives ``v`` a vote for ``u``'s label and ``u`` a vote
@@ -33,18 +34,18 @@ def label_propagation(g: Graph, max_iter: int = 5) -> DataFrame:
     bounded number of rows per map task.
     """
     spark = g.vertices.sparkSession
-    votes_along = pinned(
+    votes_along = SlicedTable(
         g.edges.select(F.col("dst").alias("receiver"), F.col("src").alias("sender")).unionByName(
             g.edges.select(F.col("src").alias("receiver"), F.col("dst").alias("sender"))
         ),
-        "sender",
+        key="sender",
+        spread_by="receiver",
+        chunk=chunk,
     )
     keeper = RoundKeeper(spark)
     state = keeper.keep(g.vertex_ids().select("id", F.col("id").alias("label")))
     for _ in range(max_iter):
-        ballots = votes_along.join(
-            state.select(F.col("id").alias("sender"), "label").hint("shuffle_hash"), "sender"
-        )
+        ballots = votes_along.meet(state.select(F.col("id").alias("sender"), "label"))
         tally = ballots.groupBy("receiver", "label").agg(F.count(F.lit(1)).alias("votes"))
         best = tally.groupBy(F.col("receiver").alias("id")).agg(
             F.min(F.struct((-F.col("votes")).alias("neg_votes"), F.col("label").alias("label"))).alias("best")
@@ -54,6 +55,7 @@ def label_propagation(g: Graph, max_iter: int = 5) -> DataFrame:
                 "id", F.coalesce(F.col("best.label"), F.col("label")).alias("label")
             )
         )
+    votes_along.release()
     return state
 
 
@@ -78,7 +80,7 @@ def connected_components(g: Graph, max_rounds: int | None = None) -> DataFrame:
     Pairs are kept as ``(a, b)`` with ``a > b``. Self-loops and parallel
     edges do not matter; isolated vertices are their own components.
     """
-    keeper = RoundKeeper(g.vertices.sparkSession, checkpoint_every=2)
+    keeper = RoundKeeper(g.vertices.sparkSession)
     pairs = (
         g.edges.where(F.col("src") != F.col("dst"))
         .select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b"))
@@ -126,7 +128,7 @@ def connected_components(g: Graph, max_rounds: int | None = None) -> DataFrame:
 # --------------------------------------------------------------------------
 # Strongly connected components: trim, then forward/backward minimum labels
 # --------------------------------------------------------------------------
-def strong_components(g: Graph, max_rounds: int | None = None) -> DataFrame:
+def strong_components(g: Graph, max_rounds: int | None = None, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """``id, component``: the smallest id among vertices that reach ``id`` and are reached from it.
 
     Each outer round works on the still-unassigned vertices, split into
@@ -181,8 +183,8 @@ def strong_components(g: Graph, max_rounds: int | None = None) -> DataFrame:
         )
         # 2. forward and backward minimum labels inside each part
         log.info("strong components round %d: remaining edges", rounds)
-        by_src = pinned(inside, "src")
-        by_dst = pinned(inside, "dst")
+        by_src = SlicedTable(inside, key="src", spread_by="dst", chunk=chunk)
+        by_dst = SlicedTable(inside, key="dst", spread_by="src", chunk=chunk)
         inner = RoundKeeper(spark)
         state = inner.keep(
             alive.select(
@@ -196,12 +198,8 @@ def strong_components(g: Graph, max_rounds: int | None = None) -> DataFrame:
         while True:
             # Forward minima travel along edges, backward minima against
             # them; both streams meet in one aggregation per vertex.
-            forward = by_src.join(
-                state.where("fc").select(F.col("id").alias("src"), "fwd").hint("shuffle_hash"), "src"
-            ).select(F.col("dst").alias("id"), F.col("fwd").alias("fm"), F.lit(None).cast(id_type).alias("bm"))
-            backward = by_dst.join(
-                state.where("bc").select(F.col("id").alias("dst"), "bwd").hint("shuffle_hash"), "dst"
-            ).select(F.col("src").alias("id"), F.lit(None).cast(id_type).alias("fm"), F.col("bwd").alias("bm"))
+            forward = by_src.meet(state.where("fc").select(F.col("id").alias("src"), "fwd")).select(F.col("dst").alias("id"), F.col("fwd").alias("fm"), F.lit(None).cast(id_type).alias("bm"))
+            backward = by_dst.meet(state.where("bc").select(F.col("id").alias("dst"), "bwd")).select(F.col("src").alias("id"), F.lit(None).cast(id_type).alias("fm"), F.col("bwd").alias("bm"))
             msgs = forward.unionByName(backward).groupBy("id").agg(F.min("fm").alias("fm"), F.min("bm").alias("bm"))
             nxt = state.join(msgs, "id", "left").select(
                 "id",
@@ -224,8 +222,8 @@ def strong_components(g: Graph, max_rounds: int | None = None) -> DataFrame:
             state.where(F.col("fwd") != F.col("bwd")).select("id", F.xxhash64("fwd", "bwd").alias("part"))
         )
         inner.release_all()
-        by_src.unpersist(blocking=False)
-        by_dst.unpersist(blocking=False)
+        by_src.release()
+        by_dst.release()
     if not found:
         return g.vertex_ids().select("id", F.col("id").alias("component"))
     result = found[0]

@@ -102,3 +102,48 @@ class EdgeLayout:
                 *[F.sum(F.col("w") * F.col(f"_v_{v}")).alias(v) for v in values],
             )
         )
+
+
+class SlicedTable:
+    """A large table that every round meets a small per-key table on ``key``.
+
+    The table is laid out once, hash-partitioned by ``(key, _salt)`` and
+    cached over a reliable checkpoint, so rounds never shuffle it. Rows of
+    a key held by more than ``chunk`` rows are spread over
+    ``ceil(rows / chunk)`` salted slices by ``spread_by``; the small side's
+    row for such a key is replicated to each slice. Only those hot keys are
+    broadcast, and there are at most ``table rows / chunk`` of them.
+    """
+
+    def __init__(
+        self, table: DataFrame, key: str, spread_by: str, chunk: int = DEFAULT_CHUNK, partitions: int | None = None
+    ):
+        spark = table.sparkSession
+        partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        counts = table.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+        self.hot = reliable(
+            counts.where(F.col("_n") > F.lit(chunk)).select(
+                F.col(key).alias("_hot"), F.ceil(F.col("_n") / F.lit(chunk)).cast("int").alias("_k")
+            )
+        )
+        laid = table.join(F.broadcast(self.hot), table[key] == F.col("_hot"), "left").select(
+            *[F.col(c) for c in table.columns],
+            F.when(F.col("_k").isNull(), F.lit(0))
+            .otherwise(F.pmod(F.xxhash64(spread_by), F.col("_k")))
+            .cast("int")
+            .alias("_salt"),
+        )
+        self.key = key
+        self.table = reliable(laid).repartition(partitions, key, "_salt").persist(StorageLevel.MEMORY_AND_DISK)
+
+    def meet(self, small: DataFrame) -> DataFrame:
+        """Inner join of the table with ``small`` (which has a ``key`` column) on ``key``."""
+        hot = F.broadcast(self.hot)
+        copies = small.join(hot, small[self.key] == F.col("_hot"), "left").select(
+            *[F.col(c) for c in small.columns],
+            F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_k"), F.lit(1)) - 1)).alias("_salt"),
+        )
+        return self.table.join(copies.hint("shuffle_hash"), [self.key, "_salt"]).drop("_salt")
+
+    def release(self) -> None:
+        self.table.unpersist(blocking=False)

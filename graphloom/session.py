@@ -43,13 +43,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 class RoundKeeper:
     """Materializes the state of an iterative algorithm once per round.
 
-    Each round's state is persisted (memory, spilling to disk); every
-    ``checkpoint_every`` rounds it is also checkpointed to the reliable
-    checkpoint folder, which truncates the lineage. The previous round's
-    cache is released as soon as the new state has been materialized.
+    Every ``checkpoint_every`` rounds the state is checkpointed to the
+    reliable folder, which truncates both the lineage and the logical plan;
+    in between it is persisted (memory, spilling to disk). Loops whose round
+    reads the previous state more than once must checkpoint every round:
+    otherwise the logical plan, which persisting does not shorten, grows
+    geometrically and planning dominates the run. Only loops that read the
+    previous state once (PageRank deltas) use a longer interval.
     """
 
-    def __init__(self, spark: SparkSession, checkpoint_every: int = 4):
+    def __init__(self, spark: SparkSession, checkpoint_every: int = 1):
         checkpoint_dir(spark)
         self.every = max(1, checkpoint_every)
         self.rounds = 0
@@ -87,15 +90,3 @@ def reliable(df: DataFrame) -> DataFrame:
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
-
-def pinned(df: DataFrame, *columns: str, partitions: int | None = None) -> DataFrame:
-    """A reliable copy of ``df``, hash-partitioned by ``columns`` and cached.
-
-    Loops that join the same large table every round use this so that the
-    table is shuffled once: the planner knows the cached relation's
-    partitioning and only moves the small per-round side to meet it. The
-    checkpoint underneath bounds recomputation if cached blocks are lost.
-    """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return reliable(df).repartition(n, *columns).persist(StorageLevel.MEMORY_AND_DISK)

@@ -47,17 +47,15 @@ def duck_rows(sql: str, sf_dir: str) -> list:
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf_dir}/{t}.parquet')")
     cur = con.execute(sql)
-    rows = cur.fetchall()
+    # DuckDB returns both structs and maps as dicts; the declared column
+    # type tells them apart. Structs compare as their field values in order.
+    is_struct = [str(d[1]).upper().startswith("STRUCT") for d in cur.description]
     out = []
-    for r in rows:
-        out.append(tuple(_norm(x if not isinstance(x, dict) or not _is_struct(x) else tuple(x.values())) for x in r))
+    for r in cur.fetchall():
+        out.append(tuple(_norm(tuple(x.values()) if s and isinstance(x, dict) else x) for x, s in zip(r, is_struct)))
     return sorted(out, key=repr)
 
 
-def _is_struct(d: dict) -> bool:
-    return all(isinstance(k, str) for k in d) and not any(k.startswith("m") and len(k) == 17 for k in d)
-
-
 def compare(df, sql: str, sf_dir: str) -> tuple[bool, str]:
     a = spark_rows(df)
     b = duck_rows(sql, sf_dir)
