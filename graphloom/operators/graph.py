@@ -111,8 +111,11 @@ class Graph:
         edges = self.edges.where(F.col("src") != F.col("dst")).select("src", "dst")
         reverse = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")).distinct()
         returned = edges.join(reverse, ["src", "dst"], "left_semi")
-        counts = edges.agg(F.count(F.lit(1)).alias("edges")).withColumn("_one", F.lit(1)).join(
-            returned.agg(F.count(F.lit(1)).alias("reciprocated")).withColumn("_one", F.lit(1)), "_one"
+        # One aggregation over both row sets, told apart by a tag.
+        tagged = edges.select(F.lit(0).alias("returned")).unionByName(returned.select(F.lit(1).alias("returned")))
+        counts = tagged.agg(
+            F.count(F.when(F.col("returned") == 0, 1)).alias("edges"),
+            F.count(F.when(F.col("returned") == 1, 1)).alias("reciprocated"),
         )
         ratio = F.when(F.col("edges") > 0, F.col("reciprocated") / F.col("edges"))
         return counts.select("edges", "reciprocated", ratio.cast("double").alias("ratio"))

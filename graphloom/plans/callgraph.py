@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from graphloom.operators import communities, pagerank, triangles
 from graphloom.operators.graph import Graph, endpoints_known
 from graphloom.operators.tables import top_k
-from graphloom.plans.common import side_by_side
 from graphloom.sources.files import read_parquet
 from graphloom.sources.tables import read_table, table_path
 
@@ -62,28 +61,36 @@ def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     g = call_graph(spark, data_dir)
     calls = read_table(spark, data_dir, "calls")
     known = endpoints_known(g.vertices, calls)
-    table = g.degree_table(include_isolated=True)
-    vertex_stats = table.agg(
-        F.count(F.lit(1)).alias("vertices"),
-        F.count(F.when(F.col("degree") == 0, 1)).alias("isolated"),
-        F.count(F.when(F.col("outDegree") == 0, 1)).alias("sinks"),
+    # Every fact is a tagged row; one aggregation counts them all.
+    zero = F.lit(0).cast("bigint")
+    vertex_rows = g.degree_table(include_isolated=True).select(
+        F.lit("vertex").alias("kind"), (F.col("degree") == 0).alias("isolated"), (F.col("outDegree") == 0).alias("sink"),
+        F.lit(False).alias("self_loop"),
     )
-    edge_stats = g.edges.agg(
-        F.count(F.lit(1)).alias("edges"),
-        F.count(F.when(F.col("src") == F.col("dst"), 1)).alias("self_loops"),
+    edge_rows = g.edges.select(
+        F.lit("edge").alias("kind"), F.lit(False).alias("isolated"), F.lit(False).alias("sink"),
+        (F.col("src") == F.col("dst")).alias("self_loop"),
     )
-    pair_stats = g.edges.select("src", "dst").distinct().agg(F.count(F.lit(1)).alias("pairs"))
-    raw_stats = calls.agg(F.count(F.lit(1)).alias("raw"))
-    known_stats = known.agg(F.count(F.lit(1)).alias("known"))
-    row = side_by_side(vertex_stats, edge_stats, pair_stats, raw_stats, known_stats)
-    return row.select(
-        "vertices",
-        "edges",
-        "self_loops",
-        (F.col("edges") - F.col("pairs")).alias("parallel_extra"),
-        "isolated",
-        "sinks",
-        (F.col("raw") - F.col("known")).alias("dropped_rows"),
+    other = [F.lit(False).alias("isolated"), F.lit(False).alias("sink"), F.lit(False).alias("self_loop")]
+    pair_rows = g.edges.select("src", "dst").distinct().select(F.lit("pair").alias("kind"), *other)
+    raw_rows = calls.select(F.lit("raw").alias("kind"), *other)
+    known_rows = known.select(F.lit("known").alias("kind"), *other)
+    facts = vertex_rows.unionByName(edge_rows).unionByName(pair_rows).unionByName(raw_rows).unionByName(known_rows)
+
+    def count(kind: str, flag: str | None = None):
+        cond = F.col("kind") == kind
+        if flag:
+            cond = cond & F.col(flag)
+        return F.coalesce(F.count(F.when(cond, 1)), zero)
+
+    return facts.agg(
+        count("vertex").alias("vertices"),
+        count("edge").alias("edges"),
+        count("edge", "self_loop").alias("self_loops"),
+        (count("edge") - count("pair")).alias("parallel_extra"),
+        count("vertex", "isolated").alias("isolated"),
+        count("vertex", "sink").alias("sinks"),
+        (count("raw") - count("known")).alias("dropped_rows"),
     )
 
 
