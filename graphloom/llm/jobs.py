@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphloom.llm import bpe, toxicity
+from graphloom.llm import bpe, secret_scan, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,3 +51,25 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts of the basic kinds, and all spans."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    basic = (secret_scan.ASSIGNMENT, secret_scan.ACCESS_KEY, secret_scan.HEX_RUN)
+    kinds = [rule.kind for rule in basic]
+
+    def joined(spans: Column) -> Column:
+        named = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string")))
+        return F.array_join(named, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    found = secret_scan.scan_texts(docs)
+    return found.select(
+        "doc_id",
+        *map(count, kinds),
+        F.sha2(joined(F.filter("secrets", lambda s: s["kind"].isin(kinds))), 256).alias("base_sha256"),
+        joined(F.col("secrets")).alias("spans"),
+    )
