@@ -32,11 +32,12 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]
 #: Separators that str.split() knows and the tokenizer does not.
 CONTROL_SEPARATORS = "\x1c\x1d\x1e\x1f"
 SPACE = regex.compile(r"[^\S\x1c-\x1f]+")
+PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 WORD_END = "</w>"
 #: Stands for the word end inside the automaton; no byte is written as it.
 END = "\0"
 #: Strings that each of a worker's memories holds, in two generations of this size.
-REMEMBERED = 120_000
+REMEMBERED = 200_000
 
 
 def byte_letters() -> list[str]:
@@ -128,7 +129,7 @@ class Codec:
             self.lengths[token] = len(text)
             self.shorter[token] = next((entries[text[:n]] for n in range(len(text) - 1, 0, -1) if text[:n] in entries), None)
         self.automaton.make_automaton()
-        self.letters = byte_letters()
+        self.letters = dict(enumerate(byte_letters()))
         self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.pieces = Remembered(lambda word: struct.pack(f"<{len(t := self.segment(word + END))}I", *t))
@@ -143,57 +144,45 @@ class Codec:
     def segment(self, word: str) -> list[int]:
         """Token ids of one word, written in byte letters and closed by ``END``.
 
-        One pass of the automaton takes the longest token at each step. If two
-        of these neighbours would have merged differently, the search goes on
-        from there with shorter tokens.
+        The automaton deals out the longest token at each step. Where two
+        neighbours would have merged differently, a shorter token takes the
+        place, if need be further back, and the automaton starts anew behind it.
         """
-        apart = self.pairs.apart
-        greedy = [token for _, token in self.automaton.iter_long(word)]
-        before, covered = greedy[0], self.lengths[greedy[0]]
-        for token in greedy[1:]:
-            if not apart(before, token):
-                break
-            before = token
-            covered += self.lengths[token]
-        else:
-            if covered == len(word):
-                return greedy
-        return self._search(word)
-
-    def _search(self, word: str) -> list[int]:
-        apart, lengths, shorter, size = self.pairs.apart, self.lengths, self.shorter, len(word)
-        longest: list[int | None] = [None] * size
-        for end, token in self.automaton.iter(word):
-            longest[end - lengths[token] + 1] = token
+        apart, lengths, shorter = self.pairs.apart, self.lengths, self.shorter
+        longest = self.automaton.iter_long
         tokens: list[int] = []
-        open_at = [token is not None for token in longest]
-        open_at.append(True)
-        at, token, before = 0, longest[0], None
+        size = len(word)
+        closed = {size - 1}  # no token begins at the word end
+        at, before, ahead = 0, None, longest(word)
         while at < size:
-            while token is not None:
-                after = at + lengths[token]
-                if open_at[after] and (before is None or apart(before, token)):
-                    break
-                token = shorter[token]
-            if token is not None:
-                tokens.append(token)
-                before, at = token, after
-                token = longest[at] if at < size else None
-            elif tokens:  # nothing fits behind the last token: take a shorter one there
-                open_at[at] = False
-                token = tokens.pop()
-                before = tokens[-1] if tokens else None
-                at -= lengths[token]
+            first = token = next(ahead)[1]
+            while (after := at + lengths[token]) in closed or before is not None and not apart(before, token):
                 token = shorter[token]
-            else:
-                raise ValueError(f"the vocabulary cannot spell {word!r}")
+                while token is None:
+                    if not tokens:
+                        raise ValueError(f"the vocabulary cannot spell {word!r}")
+                    closed.add(at)
+                    at -= lengths[before]
+                    token = shorter[tokens.pop()]
+                    before = tokens[-1] if tokens else None
+                    first = None
+            tokens.append(token)
+            before, at = token, after
+            if token != first:
+                ahead = longest(word, at)
         return tokens
 
     def chunk(self, chunk: str) -> bytes:
         """Packed ids of a stretch of text without white space."""
         if chunk.isascii() or max(chunk) < "\u0300":  # no composition, and lower case is settled
-            words = WORDS.findall(chunk.lower())
-            words = [w if w.isascii() and w.isprintable() else "".join([self.letters[b] for b in w.encode()]) for w in words]
+            chunk = chunk.lower()
+            word = chunk.rstrip(PUNCTUATION)
+            if word.isalpha():
+                words = [word, chunk[len(word) :]] if len(word) < len(chunk) else [word]
+            else:
+                words = WORDS.findall(chunk)
+            if not chunk.isascii() or not chunk.isprintable():
+                words = [w.encode().decode("latin-1").translate(self.letters) for w in words]
         else:
             chunk = self.library.normalizer.normalize_str(chunk)
             words = [w for w, _ in self.library.pre_tokenizer.pre_tokenize_str(chunk)]
