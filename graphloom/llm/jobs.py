@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphloom.llm import bpe, secret_scan, toxicity
+from graphloom.llm import bpe, secret_scan, simhash, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -73,3 +73,11 @@ def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(joined(F.filter("secrets", lambda s: s["kind"].isin(kinds))), 256).alias("base_sha256"),
         joined(F.col("secrets")).alias("spans"),
     )
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash of every document, and the group of near duplicates it belongs to."""
+    groups = simhash.near_duplicates(table(spark, folder, "documents"), max_bits=2, words=3)
+    return groups.select(
+        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
+    )
