@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphloom.llm import bpe, secret_scan, simhash, toxicity
+from graphloom.llm import bpe, decontamination, neighbours, secret_scan, simhash, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -81,3 +81,14 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    vectors = table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def find_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold passages of the benchmark, with the items concerned."""
+    return decontamination.leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
