@@ -15,29 +15,36 @@ one byte table by offset.
 from __future__ import annotations
 
 import json
+import re
 import struct
+import unicodedata
 from collections.abc import Callable
 from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: The word pattern of the vocabulary's pre-tokenizer.
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+
+def latin(kind: str) -> str:
+    """The Latin-1 characters of a general category, escaped for a character class."""
+    return "".join(re.escape(chr(c)) for c in range(256) if unicodedata.category(chr(c))[0] == kind)
+
+
+LATIN_SPACE = r"\t-\r \x85\xa0"
+#: The word pattern of the vocabulary's pre-tokenizer, for Latin-1 texts.
+LATIN_WORDS = re.compile(
+    rf"'s|'t|'re|'ve|'m|'ll|'d|[{latin('L')}]+|[{latin('N')}]|[^{LATIN_SPACE}{latin('L')}{latin('N')}]+"
+)
 #: Separators that str.split() knows and the tokenizer does not.
 CONTROL_SEPARATORS = "\x1c\x1d\x1e\x1f"
-SPACE = regex.compile(r"[^\S\x1c-\x1f]+")
-PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 WORD_END = "</w>"
 #: Stands for the word end inside the automaton; no byte is written as it.
 END = "\0"
-#: Strings that each of a worker's memories holds, in two generations of this size.
-REMEMBERED = 200_000
 
 
 def byte_letters() -> list[str]:
@@ -131,9 +138,9 @@ class Codec:
         self.automaton.make_automaton()
         self.letters = dict(enumerate(byte_letters()))
         self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
-        self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.pieces = Remembered(lambda word: struct.pack(f"<{len(t := self.segment(word + END))}I", *t))
-        self.chunks = Remembered(self.chunk)
+        self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
+        self.words = Remembered(self.word, 200_000)
+        self.chunks = Remembered(self.chunk, 60_000)
 
         names = {i: t for t, i in ids.items()} | {i: t for t, i in self.special.items()}
         pieces = [(names.get(i, "") + " ").encode() for i in range(max(names) + 1)]
@@ -172,21 +179,18 @@ class Codec:
                 ahead = longest(word, at)
         return tokens
 
+    def word(self, word: str) -> bytes:
+        """Packed ids of one normalized word."""
+        if not (word.isascii() and word.isprintable()):
+            word = word.encode().decode("latin-1").translate(self.letters)
+        tokens = self.segment(word + END)
+        return struct.pack(f"<{len(tokens)}I", *tokens)
+
     def chunk(self, chunk: str) -> bytes:
-        """Packed ids of a stretch of text without white space."""
-        if chunk.isascii() or max(chunk) < "\u0300":  # no composition, and lower case is settled
-            chunk = chunk.lower()
-            word = chunk.rstrip(PUNCTUATION)
-            if word.isalpha():
-                words = [word, chunk[len(word) :]] if len(word) < len(chunk) else [word]
-            else:
-                words = WORDS.findall(chunk)
-            if not chunk.isascii() or not chunk.isprintable():
-                words = [w.encode().decode("latin-1").translate(self.letters) for w in words]
-        else:
-            chunk = self.library.normalizer.normalize_str(chunk)
-            words = [w for w, _ in self.library.pre_tokenizer.pre_tokenize_str(chunk)]
-        return b"".join([self.pieces[w] for w in words])
+        """Packed ids of a stretch of any text without white space."""
+        chunk = self.library.normalizer.normalize_str(chunk)
+        spelled = [word for word, _ in self.library.pre_tokenizer.pre_tokenize_str(chunk)]
+        return b"".join([struct.pack(f"<{len(t := self.segment(w + END))}I", *t) for w in spelled])
 
     def encode(self, text: str) -> bytes:
         """Token ids of a whole text as little-endian unsigned 32-bit integers."""
@@ -198,9 +202,14 @@ class Codec:
         )
 
     def _plain(self, text: str) -> bytes:
-        odd = any(c in text for c in CONTROL_SEPARATORS)
-        chunks = filter(None, SPACE.split(text)) if odd else text.split()
-        return b"".join(map(self.chunks.__getitem__, chunks))
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            odd = any(c in text for c in CONTROL_SEPARATORS)
+            chunks = filter(None, SPACE.split(text)) if odd else text.split()
+            return b"".join(map(self.chunks.__getitem__, chunks))
+        # Latin text is its own normal form but for case.
+        return b"".join(map(self.words.__getitem__, LATIN_WORDS.findall(text.lower())))
 
     def decode(self, ids: bytes, block: int = 1 << 18) -> str:
         """The tokens' strings joined by blanks, special tokens included."""
@@ -223,16 +232,16 @@ class Remembered(dict):
     come up again move on. Its size is bounded, its answers never change.
     """
 
-    def __init__(self, encode: Callable[[str], bytes]):
+    def __init__(self, encode: Callable[[str], bytes], size: int):
         super().__init__()
-        self.encode, self.older = encode, {}
+        self.encode, self.size, self.older = encode, size, {}
 
     def __missing__(self, string: str) -> bytes:
         ids = self.older.get(string)
         if ids is None:
             ids = self.encode(string)
         if len(string) < 64:
-            if len(self) >= REMEMBERED:
+            if len(self) >= self.size:
                 self.older = dict(self)
                 self.clear()
             self[string] = ids
