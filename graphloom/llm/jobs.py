@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphloom.llm import bpe, decontamination, neighbours, secret_scan, simhash, toxicity
+from graphloom.llm import bpe, decontamination, neighbours, page_text, secret_scan, simhash, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -92,3 +92,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def find_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold passages of the benchmark, with the items concerned."""
     return decontamination.leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def extract_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page, and its length in characters."""
+    texts = page_text.extract_pages(table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
