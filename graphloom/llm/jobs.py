@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphloom.llm import bpe, decontamination, neighbours, page_text, secret_scan, simhash, toxicity
+from graphloom.llm import bpe, decontamination, line_dedup, neighbours, page_text, secret_scan, simhash, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -98,3 +98,8 @@ def extract_articles(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page, and its length in characters."""
     texts = page_text.extract_pages(table(spark, folder, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def find_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the documents that nearly repeat an earlier line."""
+    return line_dedup.repeated_lines(table(spark, folder, "documents"), similarity=0.8)
