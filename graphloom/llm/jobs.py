@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphloom.llm import bpe, decontamination, line_dedup, neighbours, page_text, secret_scan, simhash, toxicity
+from graphloom.llm import bpe, decontamination, language_model, line_dedup, neighbours, page_text, secret_scan, simhash, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -103,3 +103,11 @@ def extract_articles(spark: SparkSession, folder: str) -> DataFrame:
 def find_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of the documents that nearly repeat an earlier line."""
     return line_dedup.repeated_lines(table(spark, folder, "documents"), similarity=0.8)
+
+
+def score_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document; a tenth of them is held out of learning."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    model = language_model.fit(docs.where(F.coalesce(fold(10) != 0, F.lit(True))))
+    scored = language_model.score_texts(docs, model)
+    return scored.select("doc_id", (fold(10) == 0).alias("held_out"), *scored.columns[1:])
