@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphloom.llm import bpe, decontamination, language_model, line_dedup, neighbours, page_text, secret_scan, simhash, toxicity
+from graphloom.llm import bpe, decontamination, language_model, line_dedup, neighbours, page_text, repeats, secret_scan, simhash, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -111,3 +111,9 @@ def score_language(spark: SparkSession, folder: str) -> DataFrame:
     model = language_model.fit(docs.where(F.coalesce(fold(10) != 0, F.lit(True))))
     scored = language_model.score_texts(docs, model)
     return scored.select("doc_id", (fold(10) == 0).alias("held_out"), *scored.columns[1:])
+
+
+def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the 400-byte strings that occur more than once."""
+    kept = repeats.drop_repeats(table(spark, folder, "documents"), length=400)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
