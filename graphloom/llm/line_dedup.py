@@ -20,8 +20,11 @@ from pyspark.sql import functions as F
 
 from graphloom.session import reliable
 
-#: Cells of the table of word counts, and of the table of line hashes.
-COUNT_CELLS, LINE_CELLS = 1 << 18, 1 << 20
+#: Bytes in the table of word counts, and in the table of line hashes. The tables
+#: are constants in the plan, which Spark also keeps as text, so they are small.
+COUNT_CELLS, LINE_CELLS = 1 << 15, 1 << 17
+#: Bits of a byte that can be read as an ASCII code.
+BITS = 7
 
 
 def _least_overlap(a: Column, b: Column, similarity: float) -> Column:
@@ -109,13 +112,15 @@ def _close(similarity: float, x: str = "x", y: str = "y") -> Column:
 def _verified(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     """``key`` of each line in ``pairs`` (key, other) whose word set reaches the threshold.
 
-    Only lines with a bit in a fixed-size table of the keys asked for are read.
+    Most other lines lack a bit in a fixed-size table of the keys asked for, and
+    are left out before anything is shuffled.
     """
     pairs = reliable(pairs.distinct())
     asked = pairs.select(F.explode(F.array("key", "other")).alias("key")).distinct()
     cell = _cell(F.shiftright("key", 20), LINE_CELLS)
-    marks = _table(asked.select(cell.alias("cell"), F.lit(1).alias("byte")).distinct(), LINE_CELLS)
-    marked = _byte(marks, cell) == 1
+    bit = _bit(F.pmod(F.shiftright("key", 40), F.lit(BITS))).cast("int")
+    marks = _table(asked.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("byte")), LINE_CELLS)
+    marked = _byte(marks, cell).bitwiseAND(bit) != 0
     lines = _lines(docs).where(marked).groupBy("key").agg(F.first("line").alias("line"))
     words = reliable(lines.join(asked, "key", "left_semi"))
     both = pairs.join(words, "key").join(words.select(F.col("key").alias("other"), F.col("line").alias("other_line")), "other")
