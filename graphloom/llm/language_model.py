@@ -184,6 +184,23 @@ def _topics(texts: list[np.ndarray], words: int, topics: int, rounds: int = 20)
     return (use / use.sum(0)).argmax(1)
 
 
+def _most_frequent(counts: DataFrame, most: int) -> list:
+    """Up to ``most`` rows (word, n), most frequent first.
+
+    A histogram over steps of frequency says where to cut, so that only
+    these rows reach the driver. Words of one step are in or out together.
+    """
+    stepped = counts.withColumn("step", F.floor(F.log2("n") * 16))
+    first, held = None, 0
+    for row in stepped.groupBy("step").count().orderBy(F.desc("step")).collect():
+        held += row["count"]
+        if held > most:
+            break
+        first = row["step"]
+    found = [] if first is None else stepped.where(F.col("step") >= first).select("word", "n").collect()
+    return sorted(found, key=lambda r: (-r["n"], bytes(r["word"])))
+
+
 def _ids(words: list[bytes], frequent: dict[bytes, int]) -> np.ndarray:
     rare = len(frequent)
     return np.fromiter((frequent.get(w, rare) for w in words), np.int32, len(words))
@@ -195,7 +212,7 @@ def fit(docs: DataFrame, settings: Settings | None = None) -> Model:
     texts = docs.select("text")
     counts = reliable(texts.mapInArrow(_count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")))
     whole = counts.agg(F.sum("n").alias("tokens"), F.count("*").alias("distinct")).first()
-    top = counts.where(F.col("word") != F.lit(END)).orderBy(F.desc("n"), "word").limit(s.frequent).collect()
+    top = _most_frequent(counts.where(F.col("word") != F.lit(END)), s.frequent)
     frequent = {bytes(END): 0} | {bytes(r["word"]): i for i, r in enumerate(top, 1)}
     tokens = whole["tokens"] or 0
     ends = counts.where(F.col("word") == F.lit(END)).first()
