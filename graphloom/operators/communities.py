@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphloom.operators.graph import Graph
@@ -35,8 +35,10 @@ def label_propagation(g: Graph, max_iter: int = 5, chunk: int = DEFAULT_CHUNK) -
     """
     spark = g.vertices.sparkSession
     votes_along = SlicedTable(
-        g.edges.select(F.col("dst").alias("receiver"), F.col("src").alias("sender")).unionByName(
-            g.edges.select(F.col("src").alias("receiver"), F.col("dst").alias("sender"))
+        reliable(
+            g.edges.select(F.col("dst").alias("receiver"), F.col("src").alias("sender")).unionByName(
+                g.edges.select(F.col("src").alias("receiver"), F.col("dst").alias("sender"))
+            )
         ),
         key="sender",
         spread_by="receiver",
@@ -98,16 +100,16 @@ def connected_components(g: Graph, max_rounds: int | None = None) -> DataFrame:
         both = pairs.select(F.col("a").alias("v"), F.col("b").alias("u")).unionByName(
             pairs.select(F.col("b").alias("v"), F.col("a").alias("u"))
         )
-        low = both.groupBy("v").agg(F.min("u").alias("mu")).select(
-            "v", F.least("v", "mu").alias("m")
-        )
+        # The minima are checkpointed: Spark splits a hub's partition only if
+        # neither side of the join was aggregated in the same plan.
+        low = reliable(both.groupBy("v").agg(F.min("u").alias("mu")).select("v", F.least("v", "mu").alias("m")))
         large = both.join(low, "v").where(F.col("u") > F.col("v")).select(
             F.col("u").alias("a"), F.col("m").alias("b")
         ).distinct()
         large = keeper.keep(large)
         # Small star: each vertex links itself and its smaller neighbours to
         # the minimum of that set.
-        low2 = large.groupBy("a").agg(F.min("b").alias("m"))
+        low2 = reliable(large.groupBy("a").agg(F.min("b").alias("m")))
         spokes = large.join(low2, "a").where(F.col("b") != F.col("m")).select(
             F.col("b").alias("a"), F.col("m").alias("b")
         )
@@ -125,6 +127,38 @@ def connected_components(g: Graph, max_rounds: int | None = None) -> DataFrame:
     )
 
 
+# --------------------------------------------------------------------------
+# Core numbers: repeated h-index of the neighbours' values
+# --------------------------------------------------------------------------
+def core_numbers(g: Graph, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """``id, core``: the largest k for which the vertex is in the k-core.
+
+    Direction, self-loops and parallel edges do not matter. Values start at the
+    number of neighbours. In each round a vertex takes the largest h for which
+    h neighbours have at least h; the values settle at the core numbers (Lue et
+    al., 2016). Neighbours are counted per value before they meet, so a
+    hub brings one row per value, not per neighbour.
+    """
+    ends = F.explode(F.array(F.struct(F.col("src").alias("v"), F.col("dst").alias("u")), F.struct(F.col("dst").alias("v"), F.col("src").alias("u"))))
+    links = reliable(g.edges.where(F.col("src") != F.col("dst")).select(ends.alias("e")).select("e.v", "e.u").distinct())
+    table = SlicedTable(links, key="u", spread_by="v", chunk=chunk)
+    keeper = RoundKeeper(g.vertices.sparkSession)
+    state = keeper.keep(links.groupBy("v").agg(F.count(F.lit(1)).alias("core")))
+    at_least = Window.partitionBy("v").orderBy(F.desc("value"))
+    while True:
+        values = table.meet(state.select(F.col("v").alias("u"), F.col("core").alias("value")))
+        counted = values.groupBy("v", "value").agg(F.count(F.lit(1)).alias("n"))
+        held = counted.select("v", F.least("value", F.sum("n").over(at_least)).alias("h"))
+        after = held.groupBy("v").agg(F.max("h").alias("h")).join(state, "v")
+        state = keeper.keep(after.select("v", F.col("h").alias("core"), (F.col("h") != F.col("core")).alias("moved")))
+        keeper.release_older()
+        if not state.where("moved").take(1):
+            break
+    table.release()
+    cores = state.select(F.col("v").alias("id"), "core")
+    return g.vertex_ids().join(cores, "id", "left").select("id", F.coalesce("core", F.lit(0)).cast("bigint").alias("core"))
+
+
 # --------------------------------------------------------------------------
 # Strongly connected components: trim, then forward/backward minimum labels
 # --------------------------------------------------------------------------
@@ -198,8 +232,12 @@ def strong_components(g: Graph, max_rounds: int | None = None, chunk: int = DEFA
         while True:
             # Forward minima travel along edges, backward minima against
             # them; both streams meet in one aggregation per vertex.
-            forward = by_src.meet(state.where("fc").select(F.col("id").alias("src"), "fwd")).select(F.col("dst").alias("id"), F.col("fwd").alias("fm"), F.lit(None).cast(id_type).alias("bm"))
-            backward = by_dst.meet(state.where("bc").select(F.col("id").alias("dst"), "bwd")).select(F.col("src").alias("id"), F.lit(None).cast(id_type).alias("fm"), F.col("bwd").alias("bm"))
+            forward = by_src.meet(state.where("fc").select(F.col("id").alias("src"), "fwd")).select(
+                F.col("dst").alias("id"), F.col("fwd").alias("fm"), F.lit(None).cast(id_type).alias("bm")
+            )
+            backward = by_dst.meet(state.where("bc").select(F.col("id").alias("dst"), "bwd")).select(
+                F.col("src").alias("id"), F.lit(None).cast(id_type).alias("fm"), F.col("bwd").alias("bm")
+            )
             msgs = forward.unionByName(backward).groupBy("id").agg(F.min("fm").alias("fm"), F.min("bm").alias("bm"))
             nxt = state.join(msgs, "id", "left").select(
                 "id",

@@ -17,12 +17,19 @@ vertex are ready to be sent on in the next round without another join.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.session import reliable
 
 DEFAULT_CHUNK = 1_000_000
+#: Rows that a task of a loop joins at most on average; its other side is hashed in memory.
+ROWS_PER_PARTITION = 2_000_000
+
+
+def loop_partitions(spark: SparkSession, rows: int, per_partition: int = ROWS_PER_PARTITION) -> int:
+    """Partitions for a table of ``rows`` rows: the session's setting, or more for large tables."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // per_partition))
 
 
 class EdgeLayout:
@@ -36,7 +43,6 @@ class EdgeLayout:
 
     def __init__(self, edges: DataFrame, chunk: int = DEFAULT_CHUNK, partitions: int | None = None):
         spark = edges.sparkSession
-        partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
         pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("c"))
         per_src = pairs.groupBy("src").agg(
             F.sum("c").alias("out_degree"), F.count(F.lit(1)).alias("fanout")
@@ -46,8 +52,10 @@ class EdgeLayout:
                 F.col("src").alias("id"),
                 F.col("out_degree"),
                 F.greatest(F.lit(1), F.ceil(F.col("fanout") / F.lit(chunk))).cast("int").alias("k"),
+                "fanout",
             )
         )
+        partitions = partitions or loop_partitions(spark, slices.agg(F.sum("fanout")).first()[0] or 0)
         src_side = slices.select(F.col("id").alias("src"), "out_degree", "k")
         dst_side = slices.select(F.col("id").alias("dst"), F.col("k").alias("k_dst"))
         laid = (
@@ -107,8 +115,8 @@ class EdgeLayout:
 class SlicedTable:
     """A large table that every round meets a small per-key table on ``key``.
 
-    The table is laid out once, hash-partitioned by ``(key, _salt)`` and
-    cached over a reliable checkpoint, so rounds never shuffle it. Rows of
+    The table, which the caller has checkpointed, is hash-partitioned by
+    ``(key, _salt)`` and cached once, so rounds never shuffle it. Rows of
     a key held by more than ``chunk`` rows are spread over
     ``ceil(rows / chunk)`` salted slices by ``spread_by``; the small side's
     row for such a key is replicated to each slice. Only those hot keys are
@@ -119,7 +127,7 @@ class SlicedTable:
         self, table: DataFrame, key: str, spread_by: str, chunk: int = DEFAULT_CHUNK, partitions: int | None = None
     ):
         spark = table.sparkSession
-        partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = partitions or loop_partitions(spark, table.count())
         counts = table.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
         self.hot = reliable(
             counts.where(F.col("_n") > F.lit(chunk)).select(
@@ -134,7 +142,7 @@ class SlicedTable:
             .alias("_salt"),
         )
         self.key = key
-        self.table = reliable(laid).repartition(partitions, key, "_salt").persist(StorageLevel.MEMORY_AND_DISK)
+        self.table = laid.repartition(partitions, key, "_salt").persist(StorageLevel.MEMORY_AND_DISK)
 
     def meet(self, small: DataFrame) -> DataFrame:
         """Inner join of the table with ``small`` (which has a ``key`` column) on ``key``."""

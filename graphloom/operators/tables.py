@@ -42,9 +42,28 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str = "rank"
     return best.select(F.row_number().over(Window.orderBy(*order)).alias(rank_col), *df.columns)
 
 
+def top_k_tied(df: DataFrame, k: int, value: str, key: str, tolerance: float) -> DataFrame:
+    """The ``k`` rows with the largest ``value``; near-equal neighbours count as tied.
+
+    Two neighbours in descending order are tied if they differ by at most
+    ``tolerance`` of the larger, and ties carry on from row to row. Within a tie
+    the smaller ``key`` comes first, also where the tie reaches beyond ``k``.
+    """
+    ranked = reliable(rank_rows(df, [F.desc(value), F.asc(key)]))
+    following = ranked.select((F.col("rank") - 1).alias("rank"), F.col(value).alias("_next"))
+    parted = ranked.join(following, "rank").where(F.col(value) - F.col("_next") > F.col(value) * tolerance).select("rank")
+    parted = reliable(parted)
+    # At most k - 1 ties end before place k; the next one to end closes the list.
+    ends = [row["rank"] for row in parted.where(F.col("rank") < k).collect()]
+    last = parted.where(F.col("rank") >= k).agg(F.min("rank")).first()[0]
+    rows = ranked if last is None else ranked.where(F.col("rank") <= last)
+    tie = sum((F.when(F.col("rank") > end, 1).otherwise(0) for end in ends), F.lit(0))
+    return top_k(rows.withColumn("_tie", tie).drop("rank"), k, [F.asc("_tie"), F.asc(key)]).drop("_tie")
+
+
 def count_where(df: DataFrame, predicate: str | Column, name: str = "count") -> DataFrame:
     """One row: the number of rows matching ``predicate`` (a null result does not match)."""
-    return df.agg(F.count(F.when(as_column(predicate), 1)).alias(name))
+    return df.where(as_column(predicate)).agg(F.count(F.lit(1)).alias(name))
 
 
 def global_min(df: DataFrame, column: str, name: str | None = None) -> DataFrame:

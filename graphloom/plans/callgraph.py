@@ -13,17 +13,21 @@ from pyspark.sql import functions as F
 
 from graphloom.operators import communities, pagerank, triangles
 from graphloom.operators.graph import Graph, endpoints_known
-from graphloom.operators.tables import top_k
+from graphloom.operators.tables import top_k, top_k_tied
+from graphloom.session import reliable
 from graphloom.sources.files import read_parquet
 from graphloom.sources.tables import read_table, table_path
 
 
-def call_graph(spark: SparkSession, data_dir: str) -> Graph:
-    """The call graph: all subscribers, one edge per distinct known call."""
+def call_graph(spark: SparkSession, data_dir: str, repeats: bool = False) -> Graph:
+    """The call graph: all subscribers, one edge per distinct known call.
+
+    With ``repeats`` re-delivered records stay. That spares a shuffle of all
+    calls where only distinct pairs of subscribers matter.
+    """
     subscribers = read_table(spark, data_dir, "subscribers")
-    calls = read_table(spark, data_dir, "calls")
-    edges = endpoints_known(subscribers, calls).dropDuplicates(["call_id"])
-    return Graph(subscribers, edges)
+    edges = endpoints_known(subscribers, read_table(spark, data_dir, "calls"))
+    return Graph(subscribers, edges if repeats else edges.dropDuplicates(["call_id"]))
 
 
 def call_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,14 +156,30 @@ def late_call_records(spark: SparkSession, data_dir: str, late_after_seconds: in
     """
     calls = read_table(spark, data_dir, "calls").select("call_id", "started_at", "received_at")
     once = calls.dropDuplicates(["call_id"])
-    delay = F.col("received_at").cast("long") - F.col("started_at").cast("long")
+    delay = F.unix_micros("received_at") - F.unix_micros("started_at")
     return once.groupBy(F.to_date("received_at").alias("arrival_day")).agg(
         F.count(F.lit(1)).alias("records"),
-        F.count(F.when(delay > F.lit(late_after_seconds), 1)).alias("late_records"),
-        F.max(delay).alias("max_delay_seconds"),
+        F.count(F.when(delay > F.lit(late_after_seconds * 1_000_000), 1)).alias("late_records"),
+        (F.max(delay) / 1e6).alias("max_delay_seconds"),
     )
 
 
+def hub_callers(spark: SparkSession, data_dir: str, one_in: int = 100) -> DataFrame:
+    """Subscribers who make more than one in ``one_in`` of all calls, with their share.
+
+    These are the sources whose edges iterative jobs may have to slice.
+    """
+    out = reliable(call_graph(spark, data_dir).out_degrees())
+    total = out.agg(F.sum("outDegree")).first()[0] or 0
+    hubs = out.where(F.col("outDegree") * one_in > F.lit(total))
+    return hubs.select("id", "outDegree", (F.col("outDegree") / F.lit(total)).alias("share"))
+
+
+def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep each subscriber sits in a group that calls each other: its core number."""
+    return communities.core_numbers(call_graph(spark, data_dir, repeats=True))
+
+
 # --------------------------------------------------------------- pagerank
 def pagerank_edge_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every call edge with its PageRank transition weight ``1 / outDegree(src)``."""
@@ -173,22 +193,13 @@ def pagerank_tolerance(spark: SparkSession, data_dir: str) -> DataFrame:
     return pagerank.pagerank_tolerance(call_graph(spark, data_dir), reset=0.15, tol=0.01)
 
 
-def _sortable_rank(value: str) -> list:
-    """Sort keys treating values within about 1e-9 relative as equal.
+def top_pagerank_callers(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` most influential subscribers by tolerance PageRank.
 
-    The value is split into a decimal exponent and a mantissa rounded to
-    nine significant digits, so floating-point noise in sums of the same
-    rank does not reorder tied vertices.
+    Values within 1e-9 of their neighbour are floating-point noise of equal
+    ranks: they are tied, and ties go to the smaller id.
     """
-    exponent = F.floor(F.log10(F.col(value)))
-    mantissa = F.round(F.col(value) / F.pow(F.lit(10.0), exponent), 9)
-    return [F.desc(exponent), F.desc(mantissa)]
-
-
-def top_pagerank_callers(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    """The ``k`` most influential subscribers by tolerance PageRank, ties to the smaller id."""
-    ranks = pagerank_tolerance(spark, data_dir)
-    return top_k(ranks, k, [*_sortable_rank("pagerank"), F.asc("id")]).select(
+    return top_k_tied(pagerank_tolerance(spark, data_dir), k, "pagerank", "id", 1e-9).select(
         F.col("rank").cast("int"), "id", "pagerank"
     )
 
@@ -196,7 +207,7 @@ def top_pagerank_callers(spark: SparkSession, data_dir: str, k: int = 20) -> Dat
 # ------------------------------------------------------------- components
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribers linked by calls in either direction, named by their smallest id."""
-    return communities.connected_components(call_graph(spark, data_dir))
+    return communities.connected_components(call_graph(spark, data_dir, repeats=True))
 
 
 def component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,7 +218,7 @@ def component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribers that reach each other along call direction, named by their smallest id."""
-    return communities.strong_components(call_graph(spark, data_dir))
+    return communities.strong_components(call_graph(spark, data_dir, repeats=True))
 
 
 def scc_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,7 +229,7 @@ def scc_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def triangle_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of triangles among subscribers, ignoring call direction."""
-    return triangles.triangle_total(call_graph(spark, data_dir))
+    return triangles.triangle_total(call_graph(spark, data_dir, repeats=True))
 
 
 # --------------------------------------------------------------------------
@@ -356,10 +367,16 @@ SELECT count(*) AS edges,
 FROM n
 """
 
+HUB_CALLERS_SQL = CALL_EDGES_SQL + """
+, n AS (SELECT count(*) AS total FROM e)
+SELECT src AS id, count(*) AS outDegree, count(*) / any_value(total)::DOUBLE AS share
+FROM e, n GROUP BY src HAVING 100 * count(*) > any_value(total)
+"""
+
 LATE_CALL_RECORDS_SQL = """
 WITH once AS (SELECT DISTINCT call_id, started_at, received_at FROM calls)
 SELECT CAST(received_at AS DATE) AS arrival_day, count(*) AS records,
-       count(*) FILTER (WHERE epoch(received_at) - epoch(started_at) > 86400) AS late_records,
-       CAST(max(floor(epoch(received_at)) - floor(epoch(started_at))) AS BIGINT) AS max_delay_seconds
+       count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(started_at) > 86400000000) AS late_records,
+       max(epoch_us(received_at) - epoch_us(started_at)) / 1e6 AS max_delay_seconds
 FROM once GROUP BY 1
 """

@@ -17,6 +17,7 @@ from graphloom.operators.graph import Graph, dangling_edges as quarantine_rows,
 from graphloom.operators.tables import count_where as count_rows_where
 from graphloom.operators.tables import global_min as table_min
 from graphloom.operators.tables import rank_rows
+from graphloom.session import reliable
 from graphloom.sources.files import write_parquet
 from graphloom.sources.tables import read_table
 
@@ -190,6 +191,31 @@ def community_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.groupBy("label").agg(F.count(F.lit(1)).alias("members"))
 
 
+def community_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every community's size, links inside and across its border, leader and modularity.
+
+    The leader is the member with most links to it; ties go to the smallest id.
+    """
+    g = social_graph(spark, data_dir)
+    labels = reliable(communities.label_propagation(g, max_iter=5))
+    ends = g.edges.select("src", "dst")
+    for end in ("src", "dst"):
+        ends = ends.join(labels.select(F.col("id").alias(end), F.col("label").alias(f"{end}_label")), end)
+    same = F.col("src_label") == F.col("dst_label")
+    sides = ends.select(same.alias("same"), F.explode(F.array_distinct(F.array("src_label", "dst_label"))).alias("label"))
+    links = sides.groupBy("label").agg(F.count(F.when(F.col("same"), 1)).alias("inner"), F.count(F.when(~F.col("same"), 1)).alias("outer"))
+    popularity = F.struct(-F.coalesce("inDegree", F.lit(0)), "id")
+    members = labels.join(reliable(g.in_degrees()), "id", "left").groupBy("label").agg(
+        F.count(F.lit(1)).alias("members"), F.min(popularity)["id"].alias("leader")
+    )
+    m = g.edges.count()
+    inner, outer = F.coalesce("inner", F.lit(0)), F.coalesce("outer", F.lit(0))
+    modularity = inner / m - F.pow((2 * inner + outer) / (2 * m), F.lit(2.0)) if m else F.lit(None).cast("double")
+    return members.join(links, "label", "left").select(
+        "label", "members", inner.alias("inner"), outer.alias("outer"), "leader", modularity.alias("modularity")
+    )
+
+
 def friend_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members joined by chains of 'friend' links in either direction."""
     g = social_graph(spark, data_dir).filter_edges("relationship = 'friend'")

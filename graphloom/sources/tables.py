@@ -1,8 +1,8 @@
 """Declared schemas of the raw tables and a reader that applies them.
 
-Reading with a declared schema (instead of trusting whatever a folder holds)
-makes a job fail fast on a changed upstream layout and lets the Parquet
-reader prune to the requested columns.
+The stored schema is compared with the declared one, so a job fails at once on
+a renamed column or a changed type instead of reading nulls. Columns that are
+not declared are ignored.
 """
 
 from __future__ import annotations
@@ -52,5 +52,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read raw table ``name`` from ``data_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read the declared columns of raw table ``name``; fail if one is missing or of another type."""
+    stored = spark.read.parquet(table_path(data_dir, name))
+    types = {field.name: field.dataType for field in stored.schema}
+    changed = [
+        f"{field.name} ({types[field.name].simpleString() if field.name in types else 'missing'}, not {field.dataType.simpleString()})"
+        for field in SCHEMAS[name]
+        if types.get(field.name) != field.dataType
+    ]
+    if changed:
+        raise ValueError(f"table {name!r} has another layout than declared: {', '.join(changed)}")
+    return stored.select(SCHEMAS[name].names)

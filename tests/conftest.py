@@ -15,6 +15,11 @@ def sf001(data_root) -> str:
     return f"{data_root}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def smallest(data_root) -> str:
+    return f"{data_root}/sf0.001"
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = (

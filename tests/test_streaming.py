@@ -13,8 +13,8 @@ def land(df, folder, wave):
     df.repartition(2).write.mode("overwrite").parquet(f"{folder}/wave{wave}")
 
 
-def test_call_ingest_drops_redeliveries_across_restarts(spark, scratch, sf001):
-    calls = read_table(spark, sf001, "calls").limit(3000)
+def test_call_ingest_drops_redeliveries_across_restarts(spark, scratch, smallest):
+    calls = read_table(spark, smallest, "calls")
     local = spark.createDataFrame(calls.collect(), SCHEMAS["calls"])
     first, second = local.where("call_id % 2 = 0"), local
     for wave, part in enumerate([first, second]):
@@ -26,9 +26,9 @@ def test_call_ingest_drops_redeliveries_across_restarts(spark, scratch, sf001):
     assert out.select("call_id").distinct().count() == out.count()
 
 
-def test_degree_counts_equal_batch_result(spark, scratch, sf001):
-    calls = spark.createDataFrame(read_table(spark, sf001, "calls").limit(4000).collect(), SCHEMAS["calls"])
-    subscribers = read_table(spark, sf001, "subscribers")
+def test_degree_counts_equal_batch_result(spark, scratch, smallest):
+    calls = spark.createDataFrame(read_table(spark, smallest, "calls").collect(), SCHEMAS["calls"])
+    subscribers = read_table(spark, smallest, "subscribers")
     for wave, part in enumerate([calls.where("call_id % 3 = 0"), calls.where("call_id % 3 <> 0"), calls.limit(500)]):
         land(part, f"{scratch}/in", wave)
         q = call_streams.track_degree_counts(
