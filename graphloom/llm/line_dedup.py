@@ -95,17 +95,19 @@ def _described(docs: DataFrame, similarity: float) -> DataFrame:
         F.array_min("hashes").alias("low"), F.array_max("hashes").alias("high"),
     )
     same = ["size", "bitmap", "prefix", "low", "high"]
-    return described.groupBy("key").agg(F.min("first").alias("first"), *[F.first(c).alias(c) for c in same])
+    once = described.groupBy("key").agg(F.min("first").alias("first"), *[F.first(c).alias(c) for c in same])
+    return once.select("first.*", "key", *same)
 
 
-def _close(similarity: float, x: str = "x", y: str = "y") -> Column:
+def _close(similarity: float) -> Column:
     """Length and bitmap filters for a line ``x`` and an earlier line ``y``."""
-    a, b = F.col(f"{x}.size"), F.col(f"{y}.size")
+    a, b = F.col("x.size"), F.col("y.size")
     differing = a + b - 2 * _least_overlap(a, b, similarity)
+    same_text = F.col("y.doc_id") == F.col("x.doc_id")
     return (
-        (F.col(f"{y}.first") < F.col(f"{x}.first"))
+        (F.bit_count(F.col("x.bitmap").bitwiseXOR(F.col("y.bitmap"))) <= differing)
         & (F.least(a, b) >= F.greatest(a, b) * F.lit(similarity) - 1e-9)
-        & (F.bit_count(F.col(f"{x}.bitmap").bitwiseXOR(F.col(f"{y}.bitmap"))) <= differing)
+        & ((F.col("y.doc_id") < F.col("x.doc_id")) | same_text & (F.col("y.line_no") < F.col("x.line_no")))
     )
 
 
@@ -138,29 +140,31 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     Rows that share an id are taken as one document.
     """
     lines = reliable(_described(docs, similarity))
-    traits = F.struct("first", "key", "size", "bitmap")
+    ends = F.col("x.key").alias("key"), F.col("y.key").alias("other")
 
     # First the leaders: the earliest line of those with the same lowest or highest hash.
-    led = None
+    met = []
     for trait in ("low", "high"):
-        leaders = reliable(lines.groupBy(trait).agg(F.min(traits).alias("y")))
-        met = lines.select(trait, traits.alias("x")).join(leaders, trait).where(_close(similarity))
-        met = met.select(F.col("x.key").alias("key"), F.col("y.key").alias("other"))
-        led = met if led is None else led.unionByName(met)
-    settled = reliable(_verified(docs, led, similarity))
-
-    # Then every line that is left, against all earlier lines.
-    def prefixes(some: DataFrame, name: str) -> DataFrame:
-        return some.select(traits.alias(name), F.posexplode("prefix").alias(f"{name}_at", "word"))
-
+        first = F.min(F.struct("doc_id", "line_no", "key", "size", "bitmap")).alias("first")
+        leaders = lines.groupBy(trait).agg(first, F.count("*").alias("n")).where("n > 1").select(trait, "first.*")
+        shared = F.col(f"x.{trait}") == F.col(f"y.{trait}")
+        met.append(lines.alias("x").join(reliable(leaders).alias("y"), shared & _close(similarity)).select(*ends))
+    settled = reliable(_verified(docs, met[0].unionByName(met[1]), similarity))
+
+    # Then every line that is left, against all earlier lines. Both sides are one
+    # table, shuffled once: which lines are open is asked only where they meet.
+    marked = lines.join(settled.withColumn("settled", F.lit(True)), "key", "left")
+    prefixes = marked.select(
+        "key", "doc_id", "line_no", "size", "bitmap", F.col("settled").isNull().alias("open"), F.posexplode("prefix").alias("at", "word")
+    )
     a, b = F.col("x.size"), F.col("y.size")
-    within_reach = 1 + F.least(a - F.col("x_at") - 1, b - F.col("y_at") - 1) + F.least("x_at", "y_at") >= _least_overlap(a, b, similarity)
-    open_lines = prefixes(lines.join(settled, "key", "left_anti"), "x")
-    met = open_lines.join(prefixes(lines, "y"), "word").where(_close(similarity) & within_reach)
-    found = _verified(docs, met.select(F.col("x.key").alias("key"), F.col("y.key").alias("other")), similarity)
+    reach = 1 + F.least(a - F.col("x.at") - 1, b - F.col("y.at") - 1) + F.least("x.at", "y.at")
+    wanted = F.when(F.col("x.open") & F.col("y.key").isNotNull(), _close(similarity) & (reach >= _least_overlap(a, b, similarity)))
+    met = prefixes.alias("x").join(prefixes.alias("y"), (F.col("x.word") == F.col("y.word")) & wanted).select(*ends)
+    found = _verified(docs, met, similarity)
 
     gone = settled.unionByName(found).distinct().withColumn("gone", F.lit(True))
-    fate = reliable(lines.select("key", "first").join(gone, "key", "left"))
+    fate = reliable(lines.select("key", F.struct("doc_id", "line_no").alias("first")).join(gone, "key", "left"))
     places = _lines(docs).select("key", "doc_id", "line_no").join(fate, "key")
     later = F.struct("doc_id", "line_no") > F.col("first")
     return places.where(later | F.col("gone")).select("doc_id", "line_no").distinct()
