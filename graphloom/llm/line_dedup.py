@@ -3,9 +3,9 @@
 An exact set-similarity join in DataFrame operations. A line is the set of its
 words. Words are ordered by rarity, and two lines whose Jaccard similarity
 reaches the threshold must share a word among the first few of each, so only
-these prefixes are joined. Lengths, the positions of the shared word and a
-bitmap of each set rule out most of what meets there, and the word sets
-themselves decide the rest.
+these prefixes are joined. Lengths, the positions of the shared word, a bitmap
+of each set and the number of shared words rule out most of what meets there,
+and the word sets themselves decide the rest.
 
 Rarity comes from a table of word counts by hash, of fixed size, so ordering a
 line takes no join. Exact copies are counted as one line throughout. A line that
@@ -101,7 +101,7 @@ def _described(docs: DataFrame, similarity: float) -> DataFrame:
 
 def _close(similarity: float) -> Column:
     """Length and bitmap filters for a line ``x`` and an earlier line ``y``."""
-    a, b = F.col("x.size"), F.col("y.size")
+    a, b = F.abs("x.size"), F.abs("y.size")
     differing = a + b - 2 * _least_overlap(a, b, similarity)
     same_text = F.col("y.doc_id") == F.col("x.doc_id")
     return (
@@ -152,15 +152,18 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     settled = reliable(_verified(docs, met[0].unionByName(met[1]), similarity))
 
     # Then every line that is left, against all earlier lines. Both sides are one
-    # table, shuffled once: which lines are open is asked only where they meet.
+    # table, shuffled once; a negative size marks a line that is settled.
     marked = lines.join(settled.withColumn("settled", F.lit(True)), "key", "left")
-    prefixes = marked.select(
-        "key", "doc_id", "line_no", "size", "bitmap", F.col("settled").isNull().alias("open"), F.posexplode("prefix").alias("at", "word")
-    )
-    a, b = F.col("x.size"), F.col("y.size")
+    signed = F.when(F.col("settled"), -F.col("size")).otherwise(F.col("size")).alias("size")
+    prefixes = marked.select("key", "doc_id", "line_no", signed, "bitmap", F.posexplode("prefix").alias("at", "word"))
+    a, b = F.abs("x.size"), F.abs("y.size")
     reach = 1 + F.least(a - F.col("x.at") - 1, b - F.col("y.at") - 1) + F.least("x.at", "y.at")
-    wanted = F.when(F.col("x.open") & F.col("y.key").isNotNull(), _close(similarity) & (reach >= _least_overlap(a, b, similarity)))
-    met = prefixes.alias("x").join(prefixes.alias("y"), (F.col("x.word") == F.col("y.word")) & wanted).select(*ends)
+    wanted = F.when(F.col("x.size") + 0 * F.col("y.size") > 0, _close(similarity) & (reach >= _least_overlap(a, b, similarity)))
+    shared = prefixes.alias("x").join(prefixes.alias("y"), (F.col("x.word") == F.col("y.word")) & wanted)
+    # Sets this similar leave out so few words that their prefixes share several.
+    least = _least_overlap(a, b, similarity) + 1 - F.ceil(F.greatest(a, b) * F.lit(similarity) - 1e-9)
+    met = shared.select(*ends, least.cast("int").alias("least")).groupBy("key", "other").agg(F.count("*").alias("n"), F.first("least").alias("least"))
+    met = met.where(F.col("n") >= F.col("least")).select("key", "other")
     found = _verified(docs, met, similarity)
 
     gone = settled.unionByName(found).distinct().withColumn("gone", F.lit(True))
