@@ -84,7 +84,7 @@ def _described(docs: DataFrame, similarity: float) -> DataFrame:
     )
     ranked = F.transform(
         "hashes",
-        lambda h: F.shiftleft(_byte(counts, _cell(h, COUNT_CELLS)).cast("long"), 32).bitwiseOR(h.bitwiseAND(0xFFFFFFFF)),
+        lambda h: F.shiftleft(_byte(counts, _cell(h, COUNT_CELLS)), 24).bitwiseOR(F.shiftright(h, 40).cast("int").bitwiseAND(0xFFFFFF)),
     )
     size = F.size("hashes")
     prefix = size - F.ceil(size * F.lit(similarity) - 1e-9).cast("int") + 1
@@ -124,7 +124,7 @@ def _verified(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame
     marks = _table(asked.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("byte")), LINE_CELLS)
     marked = _byte(marks, cell).bitwiseAND(bit) != 0
     lines = _lines(docs).where(marked).groupBy("key").agg(F.first("line").alias("line"))
-    words = reliable(lines.join(asked, "key", "left_semi"))
+    words = lines.join(asked, "key", "left_semi")
     both = pairs.join(words, "key").join(words.select(F.col("key").alias("other"), F.col("line").alias("other_line")), "other")
     mine, theirs = _words(F.col("line")), _words(F.col("other_line"))
     shared = F.size(F.array_intersect(mine, theirs))
@@ -155,15 +155,19 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     # table, shuffled once; a negative size marks a line that is settled.
     marked = lines.join(settled.withColumn("settled", F.lit(True)), "key", "left")
     signed = F.when(F.col("settled"), -F.col("size")).otherwise(F.col("size")).alias("size")
-    prefixes = marked.select("key", "doc_id", "line_no", signed, "bitmap", F.posexplode("prefix").alias("at", "word"))
+    prefixes = marked.select("doc_id", "line_no", signed, "bitmap", F.posexplode("prefix").alias("at", "word"))
     a, b = F.abs("x.size"), F.abs("y.size")
     reach = 1 + F.least(a - F.col("x.at") - 1, b - F.col("y.at") - 1) + F.least("x.at", "y.at")
     wanted = F.when(F.col("x.size") + 0 * F.col("y.size") > 0, _close(similarity) & (reach >= _least_overlap(a, b, similarity)))
     shared = prefixes.alias("x").join(prefixes.alias("y"), (F.col("x.word") == F.col("y.word")) & wanted)
     # Sets this similar leave out so few words that their prefixes share several.
     least = _least_overlap(a, b, similarity) + 1 - F.ceil(F.greatest(a, b) * F.lit(similarity) - 1e-9)
-    met = shared.select(*ends, least.cast("int").alias("least")).groupBy("key", "other").agg(F.count("*").alias("n"), F.first("least").alias("least"))
-    met = met.where(F.col("n") >= F.col("least")).select("key", "other")
+    sides = {f"{side}_{c}": F.col(f"{side}.{c}") for side in "xy" for c in ("doc_id", "line_no")}
+    met = shared.select(*[c.alias(name) for name, c in sides.items()], least.cast("int").alias("least"))
+    met = met.groupBy(*sides).agg(F.count("*").alias("n"), F.first("least").alias("least")).where("n >= least")
+    for side, name in (("x", "key"), ("y", "other")):
+        met = met.join(lines.select(F.col("doc_id").alias(f"{side}_doc_id"), F.col("line_no").alias(f"{side}_line_no"), F.col("key").alias(name)), [f"{side}_doc_id", f"{side}_line_no"])
+    met = met.select("key", "other")
     found = _verified(docs, met, similarity)
 
     gone = settled.unionByName(found).distinct().withColumn("gone", F.lit(True))
