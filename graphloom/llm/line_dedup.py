@@ -84,7 +84,7 @@ def _described(docs: DataFrame, similarity: float) -> DataFrame:
     )
     ranked = F.transform(
         "hashes",
-        lambda h: F.shiftleft(_byte(counts, _cell(h, COUNT_CELLS)), 24).bitwiseOR(F.shiftright(h, 40).cast("int").bitwiseAND(0xFFFFFF)),
+        lambda h: F.shiftleft(_byte(counts, _cell(h, COUNT_CELLS)).cast("long"), 32).bitwiseOR(F.shiftrightunsigned(h, 32)),
     )
     size = F.size("hashes")
     prefix = size - F.ceil(size * F.lit(similarity) - 1e-9).cast("int") + 1
