@@ -7,9 +7,9 @@ documents. Frequent ones are known to every task. Rare ones share a class, and
 their counts are joined to the documents that hold them, so the vocabulary may
 grow with the corpus.
 
-Every training document gives windows of text to truncated backpropagation.
-Tasks train on their own windows, and their weights are averaged after each
-round. Scoring runs through each document once, from first word to last, with
+Every training document is cut into consecutive windows for truncated
+backpropagation, so each of its words is learned from once. Tasks train on
+their own windows, and their weights are averaged after each round. Scoring runs through each document once, from first word to last, with
 the state carried on.
 """
 
@@ -36,7 +36,7 @@ END = b" "
 class Settings:
     """``frequent`` words have ids of their own. Classes are ``topics`` times
     ``bands`` of frequency, found on up to ``topic_texts`` texts; then come one for rare
-    words and one for the end. ``window`` words per text are learned from in each round."""
+    words and one for the end. Texts are learned from in windows of ``window`` words, which are dealt out over the ``rounds``."""
 
     frequent: int = 40_000
     topics: int = 12
@@ -92,33 +92,41 @@ class Recurrence:
 
     def gradient(self, windows: np.ndarray) -> tuple[float, np.ndarray]:
         """Loss per word and its gradient over windows of classes; -1 fills short ones."""
-        n, length = windows.shape
-        state = np.zeros((n, self.hidden), self.weights.dtype)
-        total = max(1, int((windows[:, 1:] >= 0).sum()))
+        n, h, steps = len(windows), self.hidden, windows.shape[1] - 1
+        before, after = np.maximum(windows[:, :-1], 0).T, windows[:, 1:].T.ravel()
+        places = np.flatnonzero(after >= 0)
+        total = max(1, len(places))
         slopes = np.zeros_like(self.weights)
         read, carry, write, bias = self.views(slopes)
-        loss, tape = 0.0, []
-        for t in range(length - 1):
-            state, kept = self.step(np.maximum(windows[:, t], 0), state)
-            after, real = windows[:, t + 1], windows[:, t + 1] >= 0
-            logs = self.log_shares(state)
-            loss -= float(logs[real, after[real]].sum())
-            wrong = np.exp(logs)
-            wrong[np.arange(n), np.maximum(after, 0)] -= 1
-            wrong *= (real / total)[:, None].astype(wrong.dtype)
-            tape.append((kept, state, wrong))
-        back = np.zeros_like(state)
-        for (before, old, keep, reset, new, carried), state, wrong in reversed(tape):
-            write += state.T @ wrong
-            bias += wrong.sum(0)
-            back = back + wrong @ self.write.T
-            inner = back * (1 - keep) * (1 - new**2)
-            gate = back * (old - new) * keep * (1 - keep)
-            forget = inner * carried * reset * (1 - reset)
-            np.add.at(read, before, np.concatenate([gate, forget, inner], 1))
-            pushed = np.concatenate([gate, forget, inner * reset], 1)
-            carry += old.T @ pushed
-            back = back * keep + pushed @ self.carry.T
+        states = np.zeros((steps + 1, n, h), self.weights.dtype)
+        tape = []
+        for t in range(steps):
+            states[t + 1], kept = self.step(before[t], states[t])
+            tape.append(kept[2:])
+        # Only the state passes from step to step; the softmax takes all steps at once.
+        flat = states[1:].reshape(-1, h)
+        logs = self.log_shares(flat[places])
+        chosen = np.arange(len(places)), after[places]
+        loss = -float(logs[chosen].sum())
+        wrong = np.exp(logs)
+        wrong[chosen] -= 1
+        wrong /= total
+        write += flat[places].T @ wrong
+        bias += wrong.sum(0)
+        pulls = np.zeros_like(flat)
+        pulls[places] = wrong @ self.write.T
+        pulls = pulls.reshape(steps, n, h)
+        keep, reset, new, carried = (np.stack(x) for x in zip(*tape, strict=True))
+        to_new = (1 - keep) * (1 - new**2)
+        to_gates = np.concatenate([(states[:-1] - new) * keep * (1 - keep), to_new * carried * reset * (1 - reset), to_new * reset], 2)
+        back, backs = np.zeros_like(states[0]), np.empty_like(pulls)
+        for t in range(steps - 1, -1, -1):
+            back = backs[t] = back + pulls[t]
+            back = back * keep[t] + (np.tile(back, 3) * to_gates[t]) @ self.carry.T
+        pushed = np.tile(backs, 3) * to_gates
+        seen = np.concatenate([pushed[:, :, : 2 * h], backs * to_new], 2)
+        read += np.eye(self.classes, dtype=seen.dtype)[before.ravel()].T @ seen.reshape(-1, 3 * h)
+        carry += states[:-1].reshape(-1, h).T @ pushed.reshape(-1, 3 * h)
         return loss / total, slopes
 
 
@@ -238,25 +246,31 @@ def fit(docs: DataFrame, settings: Settings | None = None) -> Model:
     return model
 
 
+def text_windows(classes: np.ndarray, window: int) -> np.ndarray:
+    """Rows of ``window`` + 1 classes in which each class but the first follows another once; -1 fills the last."""
+    n = max(1, -(-(len(classes) - 1) // window))
+    padded = np.full(n * window + 1, -1, np.int16)
+    padded[: len(classes)] = classes
+    return np.lib.stride_tricks.sliding_window_view(padded, window + 1)[::window]
+
+
 def _train_everywhere(texts: DataFrame, model: Model) -> None:
     """Rounds of training in all tasks at once, each ended by averaging the weights."""
     s, frequent, classes = model.settings, model.frequent, model.classes
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
+            turns, out = [], []
             for text in batch["text"]:
                 words = [END, *words_of(text.as_py()), END]
-                offset = zlib.crc32(b" ".join(words))
-                cut = np.full((s.rounds, s.window + 1), -1, np.int16)
-                for i in range(s.rounds):  # windows begin anywhere in the text
-                    at = (offset + i * 7919) % max(1, len(words) - s.window)
-                    part = words[at : at + s.window + 1]
-                    cut[i, : len(part)] = classes[_ids(part, frequent)]
-                out.append(cut.astype("<i2").tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["windows"])
-
-    cut = reliable(texts.mapInArrow(windows, "windows binary"))
+                cut = text_windows(classes[_ids(words, frequent)], s.window)
+                first = zlib.crc32(b" ".join(words)) % s.rounds  # short texts are spread over the rounds, too
+                for i in range(min(s.rounds, len(cut))):
+                    turns.append((first + i) % s.rounds)
+                    out.append(cut[i :: s.rounds].astype("<i2").tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(turns, pa.int32()), pa.array(out, pa.binary())], ["turn", "windows"])
+
+    cut = reliable(texts.mapInArrow(windows, "turn int, windows binary"))
     for turn in range(s.rounds):
         weights = model.weights
 
@@ -265,16 +279,17 @@ def _train_everywhere(texts: DataFrame, model: Model) -> None:
 
             def parts() -> Iterator[np.ndarray]:
                 for batch in batches:
-                    rows = np.frombuffer(b"".join(batch["windows"].to_pylist()), "<i2").reshape(-1, s.rounds, s.window + 1)[:, turn]
+                    rows = np.frombuffer(b"".join(batch["windows"].to_pylist()), "<i2").reshape(-1, s.window + 1)
+                    mixed = np.random.default_rng(turn).permutation(len(rows))  # or a step would see one text only
                     for i in range(0, len(rows), s.batch):
-                        yield rows[i : i + s.batch].astype(np.int64)
+                        yield rows[mixed[i : i + s.batch]].astype(np.int64)
 
             if seen := train(net, parts(), s.rate / (1 + turn)):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.arange(len(weights))), pa.array(net.weights.astype(float)), pa.array(np.full(len(weights), seen))], ["place", "weight", "seen"]
                 )
 
-        learned = cut.mapInArrow(learn, "place long, weight double, seen long").groupBy("place")
+        learned = cut.where(F.col("turn") == turn).select("windows").mapInArrow(learn, "place long, weight double, seen long").groupBy("place")
         mean = learned.agg((F.sum(F.col("weight") * F.col("seen")) / F.sum("seen")).alias("weight")).orderBy("place").collect()
         if mean:
             model.weights = np.array([r["weight"] for r in mean], np.float32)

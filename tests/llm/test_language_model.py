@@ -37,6 +37,20 @@ def test_scores_sum_to_one_and_do_not_depend_on_the_batch():
     assert np.allclose(lm.class_scores(net, mixed, 4), alone) and math.isclose(alone[0], scores[7], rel_tol=1e-6)
 
 
+def test_windows_cover_a_text_whole():
+    for size in (2, 64, 65, 66, 129, 1000):
+        text = np.arange(size)
+        rows = lm.text_windows(text, 64)
+        pairs = [(a, b) for row in rows for a, b in zip(row, row[1:], strict=False) if b >= 0]
+        assert pairs == list(zip(text, text[1:], strict=False))
+
+
+def test_long_texts_are_learned_from_whole(spark):
+    docs = spark.createDataFrame([(i, "tick tock " * 20_000) for i in range(8)], "doc_id long, text string")
+    row = lm.score_texts(docs, lm.fit(docs)).first()
+    assert row.score > 0.75 * row.base_score  # a few windows of each text teach next to nothing of the pattern
+
+
 def test_counts_and_scores_of_the_corpus(spark, data_root):
     for folder in ("sf0.001", "odd"):
         docs = [(r.doc_id, r.text) for r in jobs.table(spark, f"{data_root}/{folder}", "documents").collect()]
