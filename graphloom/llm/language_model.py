@@ -35,13 +35,12 @@ END = b" "
 @dataclass(frozen=True)
 class Settings:
     """``frequent`` words have ids of their own. Classes are ``topics`` times
-    ``bands`` of frequency, found on up to ``topic_texts`` texts; then come one for rare
-    words and one for the end. Texts are learned from in windows of ``window`` words, which are dealt out over the ``rounds``."""
+    ``bands`` of frequency; then come one for rare words and one for the end. Texts are
+    learned from in windows of ``window`` words, which are dealt out over the ``rounds``."""
 
     frequent: int = 40_000
     topics: int = 12
     bands: int = 4
-    topic_texts: int = 4_000
     hidden: int = 16
     window: int = 64
     rounds: int = 3
@@ -174,22 +173,60 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield flushed(counts)
 
 
-def _topics(texts: list[np.ndarray], words: int, topics: int, rounds: int = 20) -> np.ndarray:
-    """Topic of each word id, by expectation maximization for a mixture of unigrams."""
-    rng = np.random.default_rng(5)
-    sizes = [len(t) for t in texts]
-    if not sum(sizes):
-        return np.zeros(words, np.int64)
-    ids, rows = np.concatenate(texts), np.repeat(np.arange(len(texts)), sizes)
-    starts = np.cumsum([0, *sizes[:-1]])
-    belongs = rng.dirichlet(np.ones(topics), len(texts))
+def share_out(texts: list[np.ndarray], logs: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How often each word is used by each topic in ``texts``, lists of distinct word ids.
+
+    ``logs`` has each topic's log-shares of words, ``sizes`` how many texts it
+    has. The last column of the result counts the texts.
+    """
+    topics, words = logs.shape
+    use = np.zeros((topics, words + 1))
+    texts = [t for t in texts if len(t)]
+    if not texts:
+        return use
+    lengths = np.array([len(t) for t in texts])
+    ids, starts = np.concatenate(texts), np.cumsum([0, *lengths[:-1]])
+    fit = np.stack([np.add.reduceat(row[ids], starts) for row in logs]) + np.log(sizes / sizes.sum() + 1e-9)[:, None]
+    fit = np.exp((fit - fit.max(0)) / np.sqrt(lengths))
+    fit /= fit.sum(0)
+    for k in range(topics):
+        use[k, :words] = np.bincount(ids, np.repeat(fit[k], lengths), words)
+    use[:, words] = fit.sum(1)
+    return use
+
+
+def _topics(coded: DataFrame, words: int, topics: int, rounds: int = 20) -> np.ndarray:
+    """Topic of each word id, by expectation maximization for a mixture of unigrams.
+
+    ``coded`` has the distinct word ids of each text. Tasks share out their
+    texts among the topics; only the table of words by topics comes back. The
+    first table is random, so that topics part equally fast in any number of texts.
+    """
+    names = [f"t{k}" for k in range(topics)]
+    use = np.random.default_rng(5).exponential(size=(topics, words + 1)) + 0.01
+    use[:, words] = 1
     for _ in range(rounds):
-        use = np.stack([np.bincount(ids, belongs[rows, k], words) for k in range(topics)], 1) + 0.01
-        logs = np.log(use / use.sum(0))
-        fit = np.add.reduceat(logs[ids], np.minimum(starts, len(ids) - 1), axis=0) + np.log(belongs.mean(0) + 1e-9)
-        fit = np.exp((fit - fit.max(1, keepdims=True)) / np.sqrt(np.maximum(sizes, 1))[:, None])
-        belongs = fit / fit.sum(1, keepdims=True)
-    return (use / use.sum(0)).argmax(1)
+        logs = np.log(use[:, :words] / use[:, :words].sum(1, keepdims=True)).astype(np.float32)
+        sizes = use[:, words]
+
+        def count(batches: Iterator[pa.RecordBatch], logs: np.ndarray = logs, sizes: np.ndarray = sizes) -> Iterator[pa.RecordBatch]:
+            found, held, size = np.zeros((topics, words + 1)), [], 0
+            for batch in batches:
+                for text in batch["ids"].to_pylist():
+                    held.append(np.frombuffer(text, "<i4"))
+                    size += len(held[-1])
+                    if size > 1_000_000:
+                        found += share_out(held, logs, sizes)
+                        held, size = [], 0
+            found += share_out(held, logs, sizes)
+            used = np.flatnonzero(found.any(0))
+            yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), *(pa.array(row[used].astype(np.float32)) for row in found)], ["word", *names])
+
+        counted = coded.mapInArrow(count, ", ".join(["word int", *(f"{n} float" for n in names)]))
+        table = counted.groupBy("word").agg(*(F.sum(n).alias(n) for n in names)).toArrow()
+        use = np.full((topics, words + 1), 0.01)
+        use[:, table["word"].to_numpy()] += np.stack([table[n].to_numpy() for n in names])
+    return (use[:, :words] / use[:, :words].sum(1, keepdims=True)).argmax(0)
 
 
 def _most_frequent(counts: DataFrame, most: int) -> list:
@@ -226,16 +263,12 @@ def fit(docs: DataFrame, settings: Settings | None = None) -> Model:
     ends = counts.where(F.col("word") == F.lit(END)).first()
     frequent_counts = np.array([ends["n"] if ends else 0] + [r["n"] for r in top], float)
 
-    n_texts = max(1, ends["n"] if ends else 1)
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, s.topic_texts / n_texts))
-
     def distinct_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.unique(_ids(words_of(t.as_py()), frequent)) for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([pa.array([f[f < len(frequent)].astype("<i4").tobytes() for f in found], pa.binary())], ["ids"])
 
-    sample = [np.frombuffer(r["ids"], "<i4") for r in texts.where(chosen).distinct().mapInArrow(distinct_ids, "ids binary").collect()]
-    topic = _topics(sample, len(frequent), s.topics)
+    topic = _topics(reliable(texts.mapInArrow(distinct_ids, "ids binary")), len(frequent), s.topics)
     # Bands hold equal shares of the words' occurrences.
     band = np.minimum((np.cumsum(frequent_counts) / max(1, frequent_counts.sum()) * s.bands).astype(int), s.bands - 1)
     classes = np.append(topic * s.bands + band, s.classes - 2)

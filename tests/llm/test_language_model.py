@@ -1,4 +1,5 @@
 import math
+import random
 import zlib
 from collections import Counter
 
@@ -51,6 +52,17 @@ def test_long_texts_are_learned_from_whole(spark):
     assert row.score > 0.75 * row.base_score  # a few windows of each text teach next to nothing of the pattern
 
 
+def test_unusual_words_join_the_topic_of_their_texts(spark):
+    rng = random.Random(2)
+    rows = []
+    for i in range(20_000):  # invented words of two subjects; each of the unusual ones is in two texts
+        subject = "ab"[i % 2]
+        rows.append((i, " ".join([f"{subject}{rng.randrange(10)}" for _ in range(8)] + [f"{subject}-{i // 4}"])))
+    model = lm.fit(spark.createDataFrame(rows, "doc_id long, text string"), lm.Settings(topics=2, bands=1, rounds=1))
+    found = Counter((word[:1], model.classes[i]) for word, i in model.frequent.items() if i)
+    assert len(found) == 2 and len({topic for _, topic in found}) == 2
+
+
 def test_counts_and_scores_of_the_corpus(spark, data_root):
     for folder in ("sf0.001", "odd"):
         docs = [(r.doc_id, r.text) for r in jobs.table(spark, f"{data_root}/{folder}", "documents").collect()]
