@@ -37,7 +37,8 @@ REPORTING = {
     "dit", "appelé", "citation", "mot",
     "dijo", "llamó", "cita", "palabra",
 }
-LETTERS = re.compile(r"[^\W\d_]+")
+#: Digits stay in a word, where they often stand for letters.
+WORD = re.compile(r"[^\W_]+")
 REMEMBERED = 200_000
 
 
@@ -52,6 +53,7 @@ class LexiconAutomaton:
         self.children: list[dict[str, int]] = [{}]
         self.ends: dict[int, tuple[float, bool]] = {}
         self.tolerant: set[int] = set()
+        self.misspelled: set[int] = set()  # where terms end that may hold an edit
         for term, weight in terms.items():
             node, letters = 0, term.rstrip("*")
             path = [0]
@@ -61,9 +63,11 @@ class LexiconAutomaton:
                     self.children.append({})
                 node = self.children[node][letter]
                 path.append(node)
-            self.ends[node] = (max(weight, self.ends.get(node, (0, False))[0]), term.endswith("*"))
+            before, stem = self.ends.get(node, (0, False))
+            self.ends[node] = (max(weight, before), stem or term.endswith("*"))
             if len(letters) >= EDITS_FROM and not term.endswith("*"):
                 self.tolerant.update(path)
+                self.misspelled.add(node)
         self.alphabet = {letter for node in self.children for letter in node}
         self.next: dict[tuple[frozenset, str], frozenset] = {}
         self.start = self._with_skips({(0, 0)})
@@ -98,7 +102,7 @@ class LexiconAutomaton:
                 if not edits and node in self.ends and self.ends[node][1]:
                     best = max(best, self.ends[node][0])
         for node, edits in state:
-            if node in self.ends and (not edits or node in self.tolerant):
+            if node in self.ends and (not edits or node in self.misspelled):
                 best = max(best, self.ends[node][0] * (MISSPELLED if edits else 1))
         return best
 
@@ -117,7 +121,7 @@ class Model:
 
         class Chunks(dict):
             def __missing__(self, chunk: str) -> float:
-                found = max((automaton.weight(w) for w in LETTERS.findall(chunk.lower())), default=0.0)
+                found = max((automaton.weight(w) for w in WORD.findall(chunk.lower())), default=0.0)
                 if len(chunk) < 64:
                     if len(self) >= REMEMBERED:
                         self.clear()
@@ -145,9 +149,9 @@ def quoted(words: list[str], at: int) -> bool:
 
 
 def _candidates(text: str) -> set[str]:
-    words = set(LETTERS.findall(text.lower()))
+    words = set(WORD.findall(text.lower()))
     low, high = STEM
-    return {w for w in words if len(w) >= low} | {w[:n] + "*" for w in words for n in range(low, min(high, len(w) - 1) + 1)}
+    return {w for w in words if len(w) >= low} | {w[:n] + "*" for w in words for n in range(low, min(high, len(w)) + 1)}
 
 
 def _copy_keys(texts: pa.Array) -> pa.Array:
@@ -200,15 +204,16 @@ def fit(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, most_terms:
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
     )
     odds = F.log(((F.col("toxic") + 0.1) / (n_toxic + 0.2)) / ((F.col("clean") + 0.1) / (n_clean + 0.2)))
+    least = max(4, n_toxic * 0.01)
     rows = (
         counted.withColumn("odds", odds)
-        .where((F.col("toxic") >= max(4, n_toxic * 0.01)) & (F.col("odds") > 3))
+        .where((F.col("toxic") >= least) & (F.col("odds") > 3))
         .orderBy(F.desc(F.col("odds") * F.col("toxic")), F.length("term"), "term")
         .limit(most_terms)
         .collect()
     )
     distinct.unpersist()
-    model = Model(dict.fromkeys(_shortest([r["term"] for r in rows]), 1.0))
+    model = Model(dict.fromkeys(_needed({r["term"]: r["toxic"] for r in rows}, least), 1.0))
     if not model.terms:
         return Model()
 
@@ -218,10 +223,20 @@ def fit(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, most_terms:
     return model
 
 
-def _shortest(found: list[str]) -> list[str]:
-    """Terms without those that a shorter stem among them covers."""
-    stems = {t[:-1] for t in found if t.endswith("*")}
-    return [t for t in found if not any(t.rstrip("*")[:n] in stems for n in range(STEM[0], len(t.rstrip("*")) + (t[-1] != "*")))]
+def _needed(found: dict[str, int], least: float) -> list[str]:
+    """All full words, and the stems that say more than others; ``found`` has toxic texts by term.
+
+    A stem gives way to one that is a letter longer unless it finds ``least``
+    more toxic texts: cut shorter, it would only take in harmless words. Full
+    words stay beside their stems, since only they are found misspelled.
+    """
+    longer: dict[str, int] = {}
+    for term, n in found.items():
+        if term.endswith("*"):
+            longer[term[:-2]] = max(n, longer.get(term[:-2], 0))
+    stems = {t[:-1] for t, n in found.items() if t.endswith("*") and (t[:-1] not in longer or n >= longer[t[:-1]] + least)}
+    covered = {s for s in stems if any(s[:n] in stems for n in range(STEM[0], len(s)))}
+    return [t for t in found if not t.endswith("*") or t[:-1] in stems - covered]
 
 
 def _line(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, float]:

@@ -58,6 +58,18 @@ def test_held_out_rows_and_odd_rows(spark):
         assert 0 <= row.score <= 1 and (row.score >= 0.5) == bool(truth.get(row.doc_id, 0))
 
 
+def test_learned_terms_are_found_misspelled(spark):
+    rows = list(made_up_rows(300))
+    docs = spark.createDataFrame([(i, t) for i, t, _ in rows], "doc_id long, text string")
+    measure = toxicity.fit(docs, spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, toxic int")).strength()
+    for word in ("blaggard", "scoundrel", "scoundrels"):
+        assert measure(word) == 1.0, word
+    for word in ("blggard", "bl4ggard", "scundrel", "sc0undrel"):
+        assert measure(word) == toxicity.MISSPELLED, word
+    for word in ("scout", "scour", "blagging"):  # harmless words with the same beginning
+        assert measure(word) == 0.0, word
+
+
 def test_no_labels_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "a blaggard")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
