@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 #: Positions that count, by mask: six words within 8, 10 and 12.
 MASKS = ("11101101", "1101001101", "110010100011")
+#: With these, texts of 8 to 12 words are also met wherever a fifth of their words is replaced.
+SHORT_MASKS = ("1111011", "110101011", "10011111", "11110011")
 EDGES = b".,;:!?\"'()[]"
 #: The bit table has 2 ** TABLE_BITS bits, 2 MB.
 TABLE_BITS = 24
@@ -32,8 +34,8 @@ TABLE_BITS = 24
 class Overlap:
     """How long a shared stretch must be in words, and which share of them must agree.
 
-    A benchmark text shorter than ``words`` must be found whole; one shorter
-    than ``shortest`` says too little and is ignored.
+    Of a benchmark text shorter than ``words`` the same share of all its words
+    must agree; one shorter than ``shortest`` must be found word for word.
     """
 
     words: int = 13
@@ -45,6 +47,12 @@ class Overlap:
         """Words that are looked at from the start of a hit, either way."""
         return self.words + max(map(len, MASKS))
 
+    def masks(self, size: int) -> set[str]:
+        """The masks that find a benchmark text of ``size`` words."""
+        if size < self.shortest:
+            return {"1" * size} - {""}
+        return {*MASKS, *(SHORT_MASKS if size < self.words else ())}
+
 
 def word_hashes(text: str) -> np.ndarray:
     """Hashes of the words between ASCII white space, without case or outer punctuation; never 0."""
@@ -52,16 +60,16 @@ def word_hashes(text: str) -> np.ndarray:
     return np.array([digest(w.strip(EDGES)) | 1 for w in text.lower().encode().split()], np.uint64)
 
 
-def seeds(words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+def seeds(words: np.ndarray, masks: set[str]) -> Iterator[np.ndarray]:
     """For each mask, the hash at every position where its window fits."""
-    for number, mask in enumerate(MASKS):
+    for mask in sorted(masks):
         n = len(words) - len(mask) + 1
         if n > 0:
-            total = np.full(n, number + 1, np.uint64)
+            total = np.full(n, int("1" + mask, 2), np.uint64)
             for place in (i for i, used in enumerate(mask) if used == "1"):
                 total = (total ^ words[place : place + n]) * np.uint64(0x9E3779B97F4A7C15)
                 total ^= total >> np.uint64(29)
-            yield number, total
+            yield total
 
 
 def _surroundings(words: np.ndarray, places: np.ndarray, reach: int) -> np.ndarray:
@@ -71,8 +79,11 @@ def _surroundings(words: np.ndarray, places: np.ndarray, reach: int) -> np.ndarr
     return padded[places[:, None] + np.arange(2 * reach)]
 
 
-def _seed_rows(overlap: Overlap, table: np.ndarray | None):
-    """Rows (id, text) to one row per seed; with ``table``, only where it has the seed's bit."""
+def _seed_rows(overlap: Overlap, table: np.ndarray | None = None, masks: set[str] | None = None):
+    """Rows (id, text) to one row per seed; with ``table``, only where it has the seed's bit.
+
+    Without ``masks``, each text gets those for its size.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,9 +91,7 @@ def _seed_rows(overlap: Overlap, table: np.ndarray | None):
             held = 0
             for name, text in zip(batch["id"].to_pylist(), batch["text"], strict=True):
                 words = word_hashes(text.as_py() or "")
-                if len(words) < overlap.shortest:
-                    continue
-                for _, hashes in seeds(words):
+                for hashes in seeds(words, overlap.masks(len(words)) if masks is None else masks):
                     places = np.arange(len(hashes))
                     if table is not None:
                         bit = hashes >> np.uint64(64 - TABLE_BITS)
@@ -119,7 +128,7 @@ def _agreeing(overlap: Overlap):
             for n in np.unique(length):
                 rows = length == n
                 best[rows] = (equal[rows, n:] - equal[rows, :-n]).max(axis=1)
-            enough = pa.array(best >= np.ceil(overlap.agree * length))
+            enough = pa.array(best >= np.where(length < overlap.shortest, length, np.ceil(overlap.agree * length)))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["item_id"], pa.array(best)], ["doc_id", "item_id", "agreeing"]).filter(enough)
 
     return check
@@ -142,15 +151,18 @@ def leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap | None = None)
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``. ``agreeing`` counts the equal words in the best stretch. A pair
-    appears once, however often its rows or passages repeat. Null and short
+    appears once, however often its rows or passages repeat. Null and empty
     texts never match; null ids are reported as null.
     """
     overlap = overlap or Overlap()
     schema = "id long, seed long, around binary, size int"
     texts = benchmark.select(F.col("item_id").cast("long").alias("id"), "text").distinct()
-    items = texts.mapInArrow(_seed_rows(overlap, None), schema).dropDuplicates(["id", "seed", "around"])
+    items = texts.mapInArrow(_seed_rows(overlap), schema).dropDuplicates(["id", "seed", "around"])
     table = _bit_table(items)
-    hits = docs.select(F.col("doc_id").cast("long").alias("id"), "text").mapInArrow(_seed_rows(overlap, table), schema)
+    # Texts of one size share their masks, and so do all from ``words`` on.
+    sizes = items.select(F.least("size", F.lit(overlap.words)).alias("size")).distinct().collect()
+    masks = set().union(*(overlap.masks(r["size"]) for r in sizes))
+    hits = docs.select(F.col("doc_id").cast("long").alias("id"), "text").mapInArrow(_seed_rows(overlap, table, masks), schema)
     items = items.select(F.col("id").alias("item_id"), "seed", F.col("around").alias("item_around"), F.col("size").alias("item_size"))
     met = hits.withColumnRenamed("id", "doc_id").join(items, "seed")
     agreed = met.mapInArrow(_agreeing(overlap), "doc_id long, item_id long, agreeing long")

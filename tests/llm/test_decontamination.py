@@ -1,3 +1,4 @@
+import itertools
 import math
 import random
 
@@ -10,18 +11,18 @@ def tokens(text):
 
 
 def plain_leaks(docs, items, overlap):
-    """Compare every stretch of every pair that also has six equal words under a mask."""
+    """Compare every stretch of every pair, word by word."""
     found = set()
     for d, doc in docs:
         for i, item in items:
             a, b = tokens(doc), tokens(item)
             n = min(len(b), overlap.words)
-            if len(b) < overlap.shortest:
+            if not b:
                 continue
+            need = math.ceil(overlap.agree * n) if n >= overlap.shortest else n
             for shift in range(-len(b), len(a)):
                 same = [0 <= shift + k < len(a) and a[shift + k] == b[k] for k in range(len(b))]
-                hits = [k for k in range(len(b)) for m in dec.MASKS if k + len(m) <= len(b) and all(same[k + p] for p, c in enumerate(m) if c == "1")]
-                if hits and max(sum(same[k : k + n]) for k in range(len(b) - n + 1)) >= math.ceil(overlap.agree * n):
+                if max(sum(same[k : k + n]) for k in range(len(b) - n + 1)) >= need:
                     found.add((d, i))
     return found
 
@@ -49,6 +50,20 @@ def test_planted_passages_with_replaced_words(spark):
     assert dec.leaks(frame, bench.limit(0)).count() == dec.leaks(frame.limit(0), bench).count() == 0
 
 
+def test_short_items_with_any_words_replaced(spark):
+    items = [(size, " ".join(f"w{size}x{k}" for k in range(size))) for size in range(1, 15)]
+    docs = []
+    for size, text in items:
+        for at in itertools.combinations(range(size), min(size, 2)):
+            for places in (at[:1], at, ()):
+                words = ["new" if k in places else w for k, w in enumerate(text.split())]
+                docs.append((len(docs), " ".join(["before", *words, "after"])))
+        docs += [(len(docs), text), (len(docs) + 1, text.partition(" ")[2]), (len(docs) + 2, text.rpartition(" ")[0])]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in dec.leaks(frame, spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert got == plain_leaks(docs, items, dec.Overlap())
+
+
 def test_corpus_tables(spark, data_root):
     for folder in ("sf0.01", "odd"):
         docs = {r.doc_id: r.text for r in jobs.table(spark, f"{data_root}/{folder}", "documents").collect()}
