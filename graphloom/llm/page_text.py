@@ -43,7 +43,11 @@ MARKS = re.compile(
     re.I,
 )
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
-ATTRIBUTE = re.compile(r"""(class|id|role|aria-label|hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
+#: Attributes whose words say what an element is for.
+TELLING = {"class", "id", "role", "aria-label"}
+#: Within an article only their ids count; those of headings and text are anchors, made of the text's own words.
+WRAPPERS = {"div", "section", "ul", "ol", "dl", "table", "details", "figure", "fieldset"}
 #: Their text runs to their own end tag, whatever tags it holds.
 RAW = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "textarea", "title", "noscript", "iframe")}
 
@@ -87,7 +91,9 @@ class _Reader:
             out = name in UNSEEN or name in ASIDE and not own_header
             if not out and attributes and name not in ("html", "body", *CONTENT):
                 for key, value in ATTRIBUTE.findall(attributes):
-                    out |= key.lower() == "hidden" or bool(MARKS.search(value.strip("\"'")))
+                    key = key.lower()
+                    anchor = key == "id" and content and name not in WRAPPERS
+                    out |= key == "hidden" or key in TELLING and not anchor and bool(MARKS.search(value.strip("\"'")))
         self.opened.append((name, out, content or name in CONTENT))
 
     def end(self, name: str) -> None:

@@ -35,6 +35,13 @@ def test_article_without_its_surroundings():
     assert pages.main_text(pages.page_lines(PAGE), None) == "The title\n\nOne <b> bold, two.\n\nThree © x\n\nLast"
 
 
+def test_only_real_attributes_leave_text_out():
+    page = """<div style="overflow:hidden" aria-hidden="false" data-id="menu"><article><h2 id="related-work">Related work</h2>
+    <p id=share title='x hidden class="ad"'>See <a href=/hidden-gems>hidden gems</a> and <span id="Social_life">more</span>.</p>
+    <p hidden>Gone</p><div HIDDEN="">Gone</div><div id='related'>Gone</div><p class = "ad">Gone</p></article></div>"""
+    assert pages.main_text(pages.page_lines(page), None) == "Related work\n\nSee hidden gems and more."
+
+
 def test_neighbours_show_what_belongs_to_the_template(spark):
     page = "<div>Welcome to the site</div><div>{}</div><div>{}</div><div>All rights kept</div>"
     rows = [(i, f"http://a.example/{'news' if i < 4 else 'blog'}/{i}", page.format(f"Story {i}", f"More {i}")) for i in range(8)]
