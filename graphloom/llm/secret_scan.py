@@ -57,7 +57,7 @@ def _spellings(parsed) -> tuple[list[str], list[list[str]]]:
     First, all strings it can match, if these are few, else nothing; then a
     list of requirements, each a set of strings of which a match holds one.
     """
-    exact, needs = [""], []
+    exact, needs, whole = [""], [], True
 
     def close() -> None:
         nonlocal exact
@@ -75,8 +75,8 @@ def _spellings(parsed) -> tuple[list[str], list[list[str]]]:
             options, inner = _spellings(value[-1])
         elif name == "BRANCH":
             parts = [_spellings(branch) for branch in value[1]]
-            if all(whole for whole, _ in parts):
-                options = [s for whole, _ in parts for s in whole]
+            if all(spelled for spelled, _ in parts):
+                options = [s for spelled, _ in parts for s in spelled]
         elif name == "MAX_REPEAT" and value[1] == 1:
             options, _ = _spellings(value[2])
             options = options and [*options, ""][: None if value[0] == 0 else -1]
@@ -84,10 +84,11 @@ def _spellings(parsed) -> tuple[list[str], list[list[str]]]:
             exact = [a + b for a in exact for b in options]
         else:
             close()
+            whole = False  # what stands here has no few spellings, such as a character class
             needs.extend(inner)
             if options:
                 exact = options
-    if not needs:
+    if whole:
         return exact, []
     close()
     return [], needs
