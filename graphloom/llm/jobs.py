@@ -8,11 +8,13 @@ two runs be compared without moving the texts.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphloom.llm import bpe, decontamination, language_model, line_dedup, neighbours, page_text, repeats, secret_scan, simhash, toxicity
+from graphloom.llm import bpe, decontamination, fill_in_middle, language_model, line_dedup, neighbours, page_text, repeats, resampling, secret_scan, simhash, token_files, toxicity
+from graphloom.session import checkpoint_dir
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -117,3 +119,29 @@ def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the 400-byte strings that occur more than once."""
     kept = repeats.drop_repeats(table(spark, folder, "documents"), length=400)
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def store_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of all documents, written to files in document order and read back."""
+    files = f"{checkpoint_dir(spark)}/tokens-{uuid.uuid4()}"
+    token_files.write_tokens(table(spark, folder, "documents"), files, tokenizer_file(), end_id=2)
+    tokens = token_files.read_tokens(spark, files)
+    return tokens.select("doc_id", "start", "n_tokens", token_files.ids_crc32(F.col("ids")).alias("ids_crc32"))
+
+
+def resample_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by their likeness to the benchmark."""
+    docs, target = table(spark, folder, "documents"), table(spark, folder, "benchmark")
+    return resampling.resample(docs, target, percent=10, seed=2024)
+
+
+def move_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, and restored."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    made = fill_in_middle.fill_in_middle(docs, seed=7)
+    back = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2(F.encode("output", "UTF-8"), 256).alias("output_sha256"),
+        F.sha2(F.encode(back, "UTF-8"), 256).alias("restored_sha256"),
+    )
