@@ -16,19 +16,66 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from graphloom.llm.bpe import codec, read_spec
+from graphloom.llm.bpe import LATIN_WORDS, codec, read_spec
 
 #: Bytes of text that are encoded together; a longer text is taken alone.
 TOGETHER = 4 << 20
 
 
+class BatchEncoder:
+    """Packed ids of texts; all words that a batch brings anew are encoded in one go."""
+
+    def __init__(self, spec: str, most_words: int = 400_000):
+        self.spec, self.most_words = spec, most_words
+        self.library = Tokenizer.from_str(spec)
+        self.library.no_truncation()
+        self.library.no_padding()
+        self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
+        self.ids: dict[str, bytes] = {}
+
+    def words(self, text: str) -> list[str] | None:
+        """The words of a Latin-1 text as the tokenizer tells them apart, None for other texts."""
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return None
+        return None if any(s in text for s in self.special) else LATIN_WORDS.findall(text.lower())
+
+    def learn(self, words: list[str]) -> None:
+        coded = self.library.encode(" ".join(words), add_special_tokens=False)
+        ends = np.cumsum(np.bincount(np.array(coded.word_ids, np.int64), minlength=len(words))) * 4
+        if len(ends) != len(words):
+            raise ValueError("the tokenizer splits words that it found itself")
+        packed = np.array(coded.ids, "<u4").tobytes()
+        self.ids.update(zip(words, map(packed.__getitem__, map(slice, [0, *ends[:-1].tolist()], ends.tolist())), strict=True))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        split = [self.words(t) for t in texts]
+        used = set().union(*filter(None, split))
+        if new := list(used - self.ids.keys()):
+            self.learn(new)
+        known = self.ids.__getitem__
+        coded = [codec(self.spec).encode(t) if w is None else b"".join(map(known, w)) for t, w in zip(texts, split, strict=True)]
+        if len(self.ids) > self.most_words:
+            self.ids = {w: self.ids[w] for w in used}
+        return coded
+
+
+@lru_cache(maxsize=1)
+def batch_encoder(spec: str) -> BatchEncoder:
+    """One encoder per worker, so that later tasks know the words of earlier ones."""
+    return BatchEncoder(spec)
+
+
 def _slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     """The batch in runs of rows whose strings in ``column`` stay below ``TOGETHER`` bytes."""
     ends = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
@@ -45,9 +92,9 @@ def _encode(spec: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iter
     end = end_id.to_bytes(4, "little")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tool, place = codec(spec), 0
+        encoder, place = batch_encoder(spec), 0
         for batch in (part for whole in batches for part in _slices(whole, "text")):
-            coded = [tool.encode(text.as_py() or "") + end for text in batch["text"]]
+            coded = [ids + end for ids in encoder.encode([text or "" for text in batch["text"].to_pylist()])]
             bounds = np.cumsum([0] + [len(c) // 4 for c in coded])
             ids = pa.array(np.frombuffer(b"".join(coded), "<i4").astype(np.int32))
             columns = {

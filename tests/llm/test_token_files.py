@@ -1,3 +1,4 @@
+import random
 import zlib
 
 import numpy as np
@@ -5,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from graphloom.llm import jobs, token_files
+from graphloom.llm import bpe, jobs, token_files
 
 
 @pytest.fixture(scope="module")
@@ -17,6 +18,18 @@ def plain_ids(library, text):
     return library.encode(text or "", add_special_tokens=False).ids + [2]
 
 
+def test_batches_encode_like_the_library(library):
+    rng = random.Random(6)
+    letters = "aaeeiioouutthhnnssrrlld'.,-!0123 \néüßñç\x1c\x85\xa0漢"
+    texts = ["", "it's <|endoftext|> x", "a" * 3000, "漢字 x", "don't 'll's 12½", "\0 a\0b", "x\x1cy"]
+    texts += ["".join(rng.choice(letters[:-1] if i % 9 else letters) for _ in range(rng.randint(1, 60))) for i in range(4000)]
+    encoder = token_files.BatchEncoder(bpe.read_spec(jobs.tokenizer_file()), most_words=500)
+    for first in range(0, len(texts), 100):
+        part = texts[first : first + 100]
+        for text, ids in zip(part, encoder.encode(part), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_files_hold_every_document_in_order(spark, data_root, library, folder):
     root = f"{data_root}/{folder}"
