@@ -17,6 +17,8 @@ from graphloom.operators.graph import Graph, dangling_edges as quarantine_rows,
 from graphloom.operators.tables import count_where as count_rows_where
 from graphloom.operators.tables import global_min as table_min
 from graphloom.operators.tables import rank_rows
+from graphloom.operators.cut_vertices import cut_vertices
+from graphloom.operators.suggestions import suggest_neighbours
 from graphloom.session import reliable
 from graphloom.sources.files import write_parquet
 from graphloom.sources.tables import read_table
@@ -222,6 +224,22 @@ def friend_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return communities.connected_components(g)
 
 
+def friendship_graph(spark: SparkSession, data_dir: str) -> Graph:
+    """All members, and the links labelled exactly 'friend' between two of them."""
+    return social_graph(spark, data_dir).filter_edges("relationship = 'friend'")
+
+
+def component_bridges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members without whom their circle of friends would fall apart."""
+    return cut_vertices(friendship_graph(spark, data_dir))
+
+
+def friend_suggestions(spark: SparkSession, data_dir: str, most: int = 20) -> DataFrame:
+    """For every member the people who share most friends with it and are not its friends yet."""
+    found = suggest_neighbours(friendship_graph(spark, data_dir), most)
+    return found.withColumnRenamed("common", "common_friends")
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB, over the raw tables as views) for the exact jobs.
 # --------------------------------------------------------------------------
@@ -373,3 +391,33 @@ SELECT m.id, coalesce(map_from_entries(list(struct_pack(k := hops.landmark, v :=
                         FILTER (WHERE hops.landmark IS NOT NULL)), MAP {}::MAP(VARCHAR, INTEGER)) AS distances
 FROM members m LEFT JOIN hops ON hops.id = m.id GROUP BY m.id
 """
+
+FRIENDS_SQL = SOCIAL_EDGES_SQL + """
+, und AS (SELECT src AS a, dst AS b FROM e WHERE relationship = 'friend' AND src <> dst
+          UNION SELECT dst, src FROM e WHERE relationship = 'friend' AND src <> dst)
+"""
+
+# Without member v, its smallest friend must still reach all its other friends.
+COMPONENT_BRIDGES_SQL = FRIENDS_SQL + f"""
+, reached AS (
+  WITH RECURSIVE r(v, id) AS (
+    SELECT a, min(b) FROM und GROUP BY a
+    UNION
+    SELECT r.v, und.b FROM r JOIN und ON und.a = r.id WHERE und.b <> r.v
+  )
+  SELECT * FROM r
+)
+SELECT c.id, c.component FROM ({FRIEND_COMPONENTS_SQL}) c
+WHERE EXISTS (SELECT 1 FROM und WHERE und.a = c.id
+              AND NOT EXISTS (SELECT 1 FROM reached r WHERE r.v = c.id AND r.id = und.b))
+"""
+
+FRIEND_SUGGESTIONS_SQL = FRIENDS_SQL + """
+, c AS (SELECT x.a AS id, y.b AS suggested, count(*) AS common_friends
+        FROM und x JOIN und y ON y.a = x.b AND y.b <> x.a GROUP BY ALL)
+SELECT * FROM (
+  SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY common_friends DESC, suggested) AS INTEGER) AS rank,
+         suggested, common_friends
+  FROM c WHERE NOT EXISTS (SELECT 1 FROM und WHERE und.a = c.id AND und.b = c.suggested)
+) WHERE rank <= 20
+"""
