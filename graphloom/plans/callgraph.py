@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from graphloom.operators import communities, pagerank, triangles
 from graphloom.operators.graph import Graph, endpoints_known
+from graphloom.operators.overlaps import overlaps
+from graphloom.operators.relays import earliest_arrivals
 from graphloom.operators.tables import top_k, top_k_tied
 from graphloom.session import reliable
 from graphloom.sources.files import read_parquet
@@ -98,6 +100,36 @@ def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# ------------------------------------------------------------------- time
+# Subscribers whose messages are followed through later calls.
+RELAY_SOURCES = [4354685564936845355, 3542786031735905101]
+
+
+def overlapping_calls(spark: SparkSession, data_dir: str, bucket_minutes: int = 60) -> DataFrame:
+    """Subscribers in two or more calls at the same time, which suggests a cloned card.
+
+    Calls without a positive length take no part, and a call to oneself is one
+    call. No task compares more of a subscriber's calls than one time bucket holds.
+    """
+    second = 1_000_000
+    calls = read_table(spark, data_dir, "calls").where("relationship > 0").dropDuplicates(["call_id"])
+    calls = calls.select("call_id", F.explode(F.array_distinct(F.array("src", "dst"))).alias("owner"), F.unix_micros("started_at").alias("start"), "relationship")
+    # Nothing can begin to overlap after the last call has started, so longer calls end there.
+    latest = calls.agg(F.max("start")).first()[0] or 0
+    length = F.least("relationship", F.floor((F.lit(latest) - F.col("start")) / second).cast("long") + 1)
+    known = calls.join(read_table(spark, data_dir, "subscribers"), F.col("owner") == F.col("id"), "left_semi")
+    found = overlaps(known.select("owner", F.col("call_id").alias("key"), "start", (F.col("start") + length * second).alias("end")), bucket_minutes * 60 * second)
+    return found.select(
+        F.col("owner").alias("id"), F.col("overlapping").alias("overlapping_calls"), "most_at_once", F.timestamp_micros("first_at").alias("first_at")
+    )
+
+
+def call_relays(spark: SparkSession, data_dir: str, sources: list[int] = RELAY_SOURCES) -> DataFrame:
+    """Whom a message from each source could have reached through later and later calls, and when first."""
+    g = call_graph(spark, data_dir, repeats=True)
+    return earliest_arrivals(g.edges.select("src", "dst", F.col("started_at").alias("at")), g.vertex_ids().where(F.col("id").isin(sources)))
+
+
 # ----------------------------------------------------------- call records
 def call_pair_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """One weighted edge per (caller, callee): total seconds and number of calls."""
@@ -380,3 +412,29 @@ SELECT CAST(received_at AS DATE) AS arrival_day, count(*) AS records,
        max(epoch_us(received_at) - epoch_us(started_at)) / 1e6 AS max_delay_seconds
 FROM once GROUP BY 1
 """
+
+# Every two calls of a subscriber are compared; a moment of most calls is always a start.
+OVERLAPPING_CALLS_SQL = """
+WITH c AS (SELECT DISTINCT call_id, src, dst, started_at AS s, started_at + to_seconds(relationship) AS t
+           FROM calls WHERE relationship > 0)
+, p AS (SELECT src AS id, call_id, s, t FROM c UNION SELECT dst, call_id, s, t FROM c)
+, o AS (SELECT a.id, a.call_id, greatest(a.s, min(b.s)) AS first_at, count(*) FILTER (WHERE b.s <= a.s) AS running
+        FROM p a JOIN p b ON b.id = a.id AND b.call_id <> a.call_id AND b.s < a.t AND a.s < b.t
+        WHERE a.id IN (SELECT id FROM subscribers) GROUP BY a.id, a.call_id, a.s)
+SELECT id, count(*) AS overlapping_calls, max(running) + 1 AS most_at_once, min(first_at) AS first_at FROM o GROUP BY id
+"""
+
+# All moments at which somebody could get the message, then the first of each.
+CALL_RELAYS_SQL = CALL_EDGES_SQL + f"""
+, got AS (
+  WITH RECURSIVE r(source, id, moment) AS (
+    SELECT id, id, TIMESTAMPTZ '-infinity' FROM subscribers WHERE id IN ({", ".join(map(str, RELAY_SOURCES))})
+    UNION
+    SELECT r.source, e.dst, e.started_at FROM r JOIN e ON e.src = r.id AND e.started_at > r.moment WHERE e.dst <> r.source
+  )
+  SELECT source, id, min(moment) AS moment FROM r GROUP BY source, id
+)
+SELECT g.source, g.id, g.moment AS reached_at, min(e.src) AS via
+FROM got g JOIN e ON e.dst = g.id AND e.started_at = g.moment JOIN got c ON c.source = g.source AND c.id = e.src AND c.moment < g.moment
+WHERE g.id <> g.source GROUP BY g.source, g.id, g.moment
+"""
