@@ -35,13 +35,16 @@ BLOCKS = {
     "nav", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
 }
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-#: Words in a class, id or role that mark an element as no part of the article.
+#: Words in a class, id or role that mark an element as no part of the article. Behind
+#: "has", "with" or "no" they describe the layout of what is around the article.
 MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|comments?|disqus|repl(?:y|ies)|sidebar|widget"
+    r"(?:^|(?<!\bhas)(?<!\bwith)(?<!\bno)[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|comments?|disqus|repl(?:y|ies)|sidebar|widget"
     r"|menu|nav\w*|breadcrumbs?|footer|header|masthead|share|sharing|social|related|newsletter|subscribe|popup|modal|login|search"
     r"|complementary|contentinfo|dialog)(?:$|[\s_-])",
     re.I,
 )
+#: An article's own header holds its title.
+OWN_HEADER = re.compile(r"(?:^|(?<=[\s_-]))(?:header|masthead)(?=$|[\s_-])", re.I)
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
 ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 #: Attributes whose words say what an element is for.
@@ -93,7 +96,10 @@ class _Reader:
                 for key, value in ATTRIBUTE.findall(attributes):
                     key = key.lower()
                     anchor = key == "id" and content and name not in WRAPPERS
-                    out |= key == "hidden" or key in TELLING and not anchor and bool(MARKS.search(value.strip("\"'")))
+                    words = value.strip("\"'")
+                    if content:
+                        words = OWN_HEADER.sub("", words)
+                    out |= key == "hidden" or key in TELLING and not anchor and bool(MARKS.search(words))
         self.opened.append((name, out, content or name in CONTENT))
 
     def end(self, name: str) -> None:
@@ -170,10 +176,10 @@ def main_text(page: list[Line], neighbour: list[Line] | None) -> str:
 
 
 def _place(url: Column) -> list[Column]:
-    """Host and path of a URL, for sorting; both empty where there are none."""
+    """Host and the rest of a URL, for sorting; both empty where there are none."""
     rest = F.regexp_replace(F.coalesce(url, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://", "")
     host = F.lower(F.regexp_extract(rest, r"^[^/?#]*", 0))
-    return [host.alias("host"), F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1).alias("path")]
+    return [host.alias("host"), F.regexp_extract(rest, r"^[^/?#]*([^#]*)", 1).alias("path")]
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -188,29 +194,28 @@ def extract_pages(pages: DataFrame) -> DataFrame:
         def closeness(a: str, b: str) -> int:
             return next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
 
-        def finished(page, before, after):
+        def finished(same: list[dict], before: dict | None, after: dict | None) -> Iterator[tuple]:
+            page = same[0]
             sides = [s for s in (before, after) if s and s["host"] == page["host"] and s["path"] != page["path"]]
             nearest = max(sides, key=lambda s: closeness(s["path"], page["path"]), default=None)
-            return page["page_id"], page["url"], main_text(page["lines"], nearest and nearest["lines"])
-
-        def pages_in_order():
-            for batch in batches:
-                for i in range(batch.num_rows):
-                    row = {name: batch[name][i].as_py() for name in batch.schema.names}
-                    yield row | {"lines": page_lines(row.pop("html") or "")}
-
-        before = page = None
-        done = []
-        for after in pages_in_order():
-            if page:
-                done.append(finished(page, before, after))
-            before, page = page, after
-            if len(done) == 500:
+            for page in same:
+                yield page["page_id"], page["url"], main_text(page["lines"], nearest and nearest["lines"])
+
+        before, same, done = None, [], []  # the last page of another URL, and all so far of this one
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = {name: batch[name][i].as_py() for name in batch.schema.names}
+                page = row | {"lines": page_lines(row.pop("html") or "")}
+                if same and (same[0]["host"], same[0]["path"]) != (page["host"], page["path"]):
+                    done += finished(same, before, page)
+                    before, same = same[-1], []
+                elif same and page["lines"] == same[-1]["lines"]:
+                    page["lines"] = same[-1]["lines"]  # copies take no memory of their own
+                same.append(page)
+            if len(done) >= 500:
                 yield _rows(done)
                 done = []
-        if page:
-            done.append(finished(page, before, None))
-        yield _rows(done)
+        yield _rows(done + (list(finished(same, before, None)) if same else []))
 
     placed = pages.select("page_id", "url", "html", *_place(F.col("url")))
     ordered = placed.repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")

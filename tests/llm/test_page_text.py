@@ -42,6 +42,23 @@ def test_only_real_attributes_leave_text_out():
     assert pages.main_text(pages.page_lines(page), None) == "Related work\n\nSee hidden gems and more."
 
 
+def test_wrappers_and_headers_of_an_article_stay():
+    page = """<body class="home"><div class="site has-sidebar no-footer"><div class="site-header">Site</div><article class="post">
+    <header class="entry-header"><h1>Title</h1></header><div class="post-header">By A</div><p>Text</p>
+    <div class="header ads">Buy</div><footer class="entry-footer">Tags</footer></article><div class="sidebar">Side</div></div>"""
+    assert pages.main_text(pages.page_lines(page), None) == "Title\n\nBy A\n\nText"
+
+
+def test_neighbours_beyond_copies_and_by_query(spark):
+    page = "<div>Menu</div><div>{}</div><div>Foot</div>"
+    rows = [(i, "http://a.example/one", page.format("One")) for i in range(3)]
+    rows += [(3, "http://a.example/two", page.format("Two"))]
+    rows += [(i, f"http://b.example/?p={i}", page.format(f"Post {i}")) for i in range(4, 8)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    got = {r.page_id: r.text for r in pages.extract_pages(df).collect()}
+    assert got == dict(enumerate(["One", "One", "One", "Two", "Post 4", "Post 5", "Post 6", "Post 7"]))
+
+
 def test_neighbours_show_what_belongs_to_the_template(spark):
     page = "<div>Welcome to the site</div><div>{}</div><div>{}</div><div>All rights kept</div>"
     rows = [(i, f"http://a.example/{'news' if i < 4 else 'blog'}/{i}", page.format(f"Story {i}", f"More {i}")) for i in range(8)]
