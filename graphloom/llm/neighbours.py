@@ -92,7 +92,7 @@ def _placed(tables: Tables, kind: str, longest: float, probing: bool) -> Callabl
 def _best(k: int, kind: str) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """The k best rows of a slice for each query that visits it."""
 
-    def best(rows: pa.Table, queries: pa.Table) -> pa.Table:
+    def search(rows: pa.Table, queries: pa.Table) -> pa.Table:
         found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         if rows.num_rows and queries.num_rows:
             rows = rows.sort_by("id")
@@ -100,18 +100,21 @@ def _best(k: int, kind: str) -> Callable[[pa.Table, pa.Table], pa.Table]:
             for i in range(0, queries.num_rows, 256):
                 part = queries.slice(i, 256)
                 names, asked = part["id"].to_numpy(), _matrix(part["vector"], kind)
-                # Equal vectors must tie, whatever order a matrix product adds in.
-                scores = np.round(asked @ vectors.T, 12)
-                scores[names[:, None] == ids] = -np.inf
-                order = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-                query, column = np.repeat(np.arange(len(names)), order.shape[1]), order.ravel()
-                real = scores[query, column] > -np.inf
-                query, column = query[real], column[real]
-                found.append((names[query], ids[column], np.einsum("ij,ij->i", asked[query], vectors[column])))
+                rough = asked @ vectors.T
+                rough[names[:, None] == ids] = -np.inf
+                # A matrix product adds in any order, so all that may belong to the best are scored again, one by one.
+                least = np.partition(rough, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
+                slack = 1e-12 * np.linalg.norm(asked, axis=1) * np.linalg.norm(vectors, axis=1).max()
+                query, column = np.nonzero((rough >= (least - slack)[:, None]) & (rough > -np.inf))
+                scores = np.einsum("ij,ij->i", asked[query], vectors[column])
+                order = np.lexsort((column, -scores, query))
+                place = np.arange(len(order)) - np.searchsorted(query, query[order])
+                best = order[place < k]
+                found.append((names[query[best]], ids[column[best]], scores[best]))
         parts = [np.concatenate(p) for p in zip(*found, strict=True)] or [np.zeros(0)] * 3
         return pa.table({"query_id": pa.array(parts[0], pa.int64()), "vec_id": pa.array(parts[1], pa.int64()), "score": pa.array(parts[2], pa.float64())})
 
-    return best
+    return search
 
 
 def nearest(rows: DataFrame, queries: DataFrame, k: int = 20, tables: Tables | None = None, slice_rows: int = 4096) -> DataFrame:

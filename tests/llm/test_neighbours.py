@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from graphloom.llm import jobs, neighbours
 
@@ -29,6 +30,21 @@ def test_small_and_odd_tables_are_exact(spark):
     assert neighbours.nearest(df.where("vec_id = 0"), df.where("vec_id = 0"), k=3).count() == 0
 
 
+@pytest.mark.parametrize("scale", [1e-7, 1.0, 1e6])
+def test_scale_changes_nothing(spark, scale):
+    """One bucket holds everything, so the result is exact; copies tie and differ only by id."""
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(300, 16)).round(3)
+    vectors[200:] = vectors[:100]
+    rows = {i: (v * scale).tolist() for i, v in enumerate(vectors)}
+    df = spark.createDataFrame(list(rows.items()), "vec_id long, embedding array<double>")
+    got = neighbours.nearest(df, df.where("vec_id % 10 = 0"), k=5, tables=neighbours.Tables(tables=1, directions=1, width=1e9)).collect()
+    exact = {i: np.array(v) for i, v in rows.items()}
+    for q in range(0, 300, 10):
+        order = sorted((-float(np.einsum("i,i->", exact[q], v)), i) for i, v in exact.items() if i != q)[:5]
+        assert [r.vec_id for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == q] == [i for _, i in order]
+
+
 def test_recall_and_scores_on_the_corpus(spark, data_root):
     for folder in ("sf0.01", "odd"):
         table = jobs.table(spark, f"{data_root}/{folder}", "embeddings").collect()
