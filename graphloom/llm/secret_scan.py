@@ -94,15 +94,21 @@ def _spellings(parsed) -> tuple[list[str], list[list[str]]]:
     return [], needs
 
 
-def trigram_query(rule: Rule) -> list[list[set[str]]]:
+def _trigrams(string: str) -> set[bytes]:
+    """Trigrams of the string's UTF-8 bytes with A-Z in lower case, the only letters that rules match in either case."""
+    data = string.encode().lower()
+    return {data[i : i + 3] for i in range(len(data) - 2)}
+
+
+def trigram_query(rule: Rule) -> list[list[set[bytes]]]:
     """Trigrams that a text must hold to match: all of one inner set, in every list.
 
-    Letters are lower-case. An empty query allows any text.
+    An empty query allows any text.
     """
     exact, needs = _spellings(parser.parse(rule.pattern))
     clauses = []
     for strings in [exact] if exact else needs:
-        grams = [{s.lower()[i : i + 3] for i in range(len(s) - 2)} for s in strings]
+        grams = [_trigrams(s) for s in strings]
         if all(grams):
             clauses.append(grams)
     return clauses
@@ -111,14 +117,14 @@ def trigram_query(rule: Rule) -> list[list[set[str]]]:
 class TrigramIndex:
     """Postings of chosen trigrams over a batch of texts, all in lower case."""
 
-    def __init__(self, grams: set[str]):
+    def __init__(self, grams: set[bytes]):
         self.ids = {g: i for i, g in enumerate(sorted(grams), 1)}
         self.number = np.zeros(1 << 24, np.uint16)
         for gram, i in self.ids.items():
-            a, b, c = gram.encode("latin-1")
+            a, b, c = gram
             self.number[a << 16 | b << 8 | c] = i
 
-    def postings(self, data: np.ndarray, starts: np.ndarray) -> dict[str, np.ndarray]:
+    def postings(self, data: np.ndarray, starts: np.ndarray) -> dict[bytes, np.ndarray]:
         """For each trigram, which of the texts that begin at ``starts`` hold it."""
         folded = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.int32)
         found = self.number[folded[:-2] << 16 | folded[1:-1] << 8 | folded[2:]] if len(data) > 2 else np.zeros(0, np.uint16)
@@ -135,7 +141,7 @@ class Scanner:
         self.rules = [(rule, rule.compiled(), trigram_query(rule)) for rule in rules]
         self.index = TrigramIndex({g for *_, query in self.rules for clause in query for grams in clause for g in grams})
 
-    def candidates(self, query: list[list[set[str]]], postings: dict[str, np.ndarray], n: int) -> np.ndarray:
+    def candidates(self, query: list[list[set[bytes]]], postings: dict[bytes, np.ndarray], n: int) -> np.ndarray:
         texts = np.arange(n)
         for clause in query:
             either = [reduce(np.intersect1d, [postings[g] for g in grams]) for grams in clause]
