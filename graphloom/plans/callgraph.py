@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from graphloom.operators import communities, pagerank, triangles
 from graphloom.operators.graph import Graph, endpoints_known
 from graphloom.operators.overlaps import overlaps
+from graphloom.operators.reach import reach_sizes
 from graphloom.operators.relays import earliest_arrivals
 from graphloom.operators.tables import top_k, top_k_tied
 from graphloom.session import reliable
@@ -130,6 +131,11 @@ def call_relays(spark: SparkSession, data_dir: str, sources: list[int] = RELAY_S
     return earliest_arrivals(g.edges.select("src", "dst", F.col("started_at").alias("at")), g.vertex_ids().where(F.col("id").isin(sources)))
 
 
+def call_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many others news from each subscriber could reach within two and within three calls."""
+    return reach_sizes(call_graph(spark, data_dir, repeats=True), steps=3).select("id", "within_2", "within_3")
+
+
 # ----------------------------------------------------------- call records
 def call_pair_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """One weighted edge per (caller, callee): total seconds and number of calls."""
@@ -438,3 +444,14 @@ SELECT g.source, g.id, g.moment AS reached_at, min(e.src) AS via
 FROM got g JOIN e ON e.dst = g.id AND e.started_at = g.moment JOIN got c ON c.source = g.source AND c.id = e.src AND c.moment < g.moment
 WHERE g.id <> g.source GROUP BY g.source, g.id, g.moment
 """
+
+# The exact numbers that the sketches of call_reach estimate.
+CALL_REACH_SQL = CALL_EDGES_SQL + """
+, p AS (SELECT DISTINCT src, dst FROM e)
+, one AS (SELECT id AS src, id AS dst FROM subscribers UNION SELECT * FROM p)
+, two AS (SELECT DISTINCT one.src, b.dst FROM one JOIN one b ON b.src = one.dst)
+, three AS (SELECT DISTINCT two.src, b.dst FROM two JOIN one b ON b.src = two.dst)
+SELECT a.id, a.n AS within_2, b.n AS within_3
+FROM (SELECT src AS id, count(*) - 1 AS n FROM two GROUP BY src) a
+JOIN (SELECT src AS id, count(*) - 1 AS n FROM three GROUP BY src) b ON b.id = a.id
+"""
