@@ -131,6 +131,23 @@ def call_relays(spark: SparkSession, data_dir: str, sources: list[int] = RELAY_S
     return earliest_arrivals(g.edges.select("src", "dst", F.col("started_at").alias("at")), g.vertex_ids().where(F.col("id").isin(sources)))
 
 
+def busy_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arriving call records per UTC hour, split by whether either end is an outside number.
+
+    Re-delivered records count as records, not as calls. An unknown callee is
+    neither inside nor outside, so ``dst_outside`` is null for it.
+    """
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("received_at") / 3600) * 3600)
+    # Copies share their time of arrival, so they meet in the first aggregation and calls are counted in the second.
+    calls = read_table(spark, data_dir, "calls").groupBy("call_id", "src", "dst", hour.alias("hour")).agg(F.count("*").alias("n"))
+    ids = read_table(spark, data_dir, "subscribers").select("id")
+    for end in ("src", "dst"):
+        known = ids.select(F.col("id").alias(end), F.lit(False).alias("_inside"))
+        outside = F.when(F.col(end).isNotNull(), F.coalesce("_inside", F.lit(True)))
+        calls = calls.join(known, end, "left").withColumn(f"{end}_outside", outside).drop("_inside")
+    return calls.groupBy("hour", "src_outside", "dst_outside").agg(F.sum("n").alias("records"), F.count("*").alias("calls"))
+
+
 def call_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many others news from each subscriber could reach within two and within three calls."""
     return reach_sizes(call_graph(spark, data_dir, repeats=True), steps=3).select("id", "within_2", "within_3")
@@ -455,3 +472,9 @@ SELECT a.id, a.n AS within_2, b.n AS within_3
 FROM (SELECT src AS id, count(*) - 1 AS n FROM two GROUP BY src) a
 JOIN (SELECT src AS id, count(*) - 1 AS n FROM three GROUP BY src) b ON b.id = a.id
 """
+
+BUSY_HOURS_SQL = """
+SELECT time_bucket(INTERVAL 1 HOUR, received_at) AS hour, src NOT IN (SELECT id FROM subscribers) AS src_outside,
+       dst NOT IN (SELECT id FROM subscribers) AS dst_outside, count(*) AS records, count(DISTINCT call_id) AS calls
+FROM calls GROUP BY ALL
+"""

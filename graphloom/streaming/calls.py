@@ -85,18 +85,30 @@ def track_degree_counts(
     checkpoint_path: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    snapshot_every: int = 100,
 ) -> StreamingQuery:
     """Keep running degree counts; every micro-batch writes the rows it changed.
 
-    Batch ``n`` overwrites ``updates_path/batch=n``, so replaying a batch
-    after a restart replaces its own output instead of adding to it; the
-    current counts are the latest row per id (:func:`current_degree_counts`).
-    Only changed counts are written, never the whole table.
+    Batch ``n`` overwrites ``updates_path/changes/batch=n``, so replaying a batch
+    after a restart replaces its own output instead of adding to it. Every
+    ``snapshot_every`` batches (a number that must stay the same over restarts)
+    the counts of all subscribers go to ``updates_path/snapshots``, so that
+    :func:`current_degree_counts` never reads more than that many batches.
     """
     updates = degree_count_updates(spark, source_dir, subscribers, max_files_per_trigger)
+    root = updates_path.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{updates_path.rstrip('/')}/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{root}/changes/batch={batch_id}")
+        if batch_id % snapshot_every == 0:
+            session = batch.sparkSession
+            before = max(0, batch_id - snapshot_every + 1)
+            changes = [f"{root}/changes/batch={n}" for n in range(before, batch_id + 1)]
+            rows = session.read.option("basePath", f"{root}/changes").parquet(*changes)
+            if batch_id:
+                last = f"{root}/snapshots/batch={batch_id - snapshot_every}"
+                rows = rows.unionByName(session.read.option("basePath", f"{root}/snapshots").parquet(last))
+            _latest(rows).write.mode("overwrite").parquet(f"{root}/snapshots/batch={batch_id}")
 
     writer = (
         updates.writeStream.outputMode("update")
@@ -107,10 +119,17 @@ def track_degree_counts(
     return writer.start()
 
 
-def current_degree_counts(spark: SparkSession, updates_path: str) -> DataFrame:
-    """The latest ``id, inDegree, outDegree`` per subscriber from the per-batch updates."""
-    updates = spark.read.parquet(updates_path)
-    latest = updates.groupBy("id").agg(
-        F.max_by(F.struct("inDegree", "outDegree"), F.col("batch")).alias("c")
-    )
+def _latest(rows: DataFrame) -> DataFrame:
+    latest = rows.groupBy("id").agg(F.max_by(F.struct("inDegree", "outDegree"), F.col("batch")).alias("c"))
     return latest.select("id", "c.inDegree", "c.outDegree")
+
+
+def current_degree_counts(spark: SparkSession, updates_path: str) -> DataFrame:
+    """The latest ``id, inDegree, outDegree`` per subscriber: the newest snapshot and the changes since."""
+    root = updates_path.rstrip("/")
+    snapshots = spark.read.parquet(f"{root}/snapshots")
+    newest = snapshots.agg(F.max("batch")).first()[0]
+    changes = spark.read.parquet(f"{root}/changes")
+    if newest is None:  # no subscriber had a call when the last snapshot was written
+        return _latest(changes)
+    return _latest(changes.where(F.col("batch") > newest).unionByName(snapshots.where(F.col("batch") == newest)))

@@ -1,5 +1,9 @@
 """Streaming jobs: deduplication across batches and restarts from the checkpoint."""
 
+import os
+import shutil
+
+import pytest
 from pyspark.sql import functions as F
 
 from graphloom.operators.cleaning import CleaningSpec, clean_table
@@ -26,19 +30,27 @@ def test_call_ingest_drops_redeliveries_across_restarts(spark, scratch, smallest
     assert out.select("call_id").distinct().count() == out.count()
 
 
-def test_degree_counts_equal_batch_result(spark, scratch, smallest):
+@pytest.mark.parametrize("snapshot_every", [1, 2, 100])
+def test_degree_counts_equal_batch_result(spark, scratch, smallest, snapshot_every):
     calls = spark.createDataFrame(read_table(spark, smallest, "calls").collect(), SCHEMAS["calls"])
     subscribers = read_table(spark, smallest, "subscribers")
     for wave, part in enumerate([calls.where("call_id % 3 = 0"), calls.where("call_id % 3 <> 0"), calls.limit(500)]):
         land(part, f"{scratch}/in", wave)
         q = call_streams.track_degree_counts(
-            spark, f"{scratch}/in/wave*", subscribers, f"{scratch}/up", f"{scratch}/ck", max_files_per_trigger=1
+            spark, f"{scratch}/in/wave*", subscribers, f"{scratch}/up", f"{scratch}/ck", max_files_per_trigger=1, snapshot_every=snapshot_every
         )
         q.awaitTermination()
     got = {r["id"]: (r["inDegree"], r["outDegree"]) for r in call_streams.current_degree_counts(spark, f"{scratch}/up").collect()}
     g = Graph(subscribers, endpoints_known(subscribers, calls).dropDuplicates(["call_id"]))
     want = {r["id"]: (r["inDegree"], r["outDegree"]) for r in g.degree_table(include_isolated=False).collect()}
     assert got == want
+    # Without what the newest snapshot covers, the counts are the same.
+    newest = max(int(n.split("=")[1]) for n in os.listdir(f"{scratch}/up/snapshots") if "=" in n)
+    assert newest > 0 or snapshot_every == 100
+    for n in range(newest):
+        shutil.rmtree(f"{scratch}/up/changes/batch={n}")
+        shutil.rmtree(f"{scratch}/up/snapshots/batch={n}", ignore_errors=True)
+    assert {r["id"]: (r["inDegree"], r["outDegree"]) for r in call_streams.current_degree_counts(spark, f"{scratch}/up").collect()} == want
 
 
 def test_extract_stream_keeps_one_row_per_key(spark, scratch, sf001):
