@@ -19,7 +19,7 @@ from graphloom.operators.graph import Graph
 from graphloom.operators.messages import DEFAULT_CHUNK, SlicedTable
 from graphloom.operators.traversal import Reached
 from graphloom.operators.triangles import simple_pairs
-from graphloom.session import reliable
+from graphloom.session import stored
 
 
 def spanning_forest(pairs: DataFrame, roots: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
@@ -29,27 +29,27 @@ def spanning_forest(pairs: DataFrame, roots: DataFrame, chunk: int = DEFAULT_CHU
     rounds as the deepest tree, and each round reads only the newest vertices.
     """
     ends = F.inline(F.array(*(F.struct(F.col(a).alias("v"), F.col(b).alias("w")) for a, b in ("uv", "vu"))))
-    table = SlicedTable(reliable(pairs.select(ends)), key="v", spread_by="w", chunk=chunk)
+    table = SlicedTable(stored(pairs.select(ends)), key="v", spread_by="w", chunk=chunk)
     kind = roots.schema["id"].dataType
-    newest = reliable(roots.select("id", F.lit(None).cast(kind).alias("parent"), F.lit(0).alias("depth")))
+    newest = stored(roots.select("id", F.lit(None).cast(kind).alias("parent"), F.lit(0).alias("depth")))
     seen = Reached(newest)
     depth = 0
     while newest.take(1):
         depth += 1
         found = table.meet(newest.select(F.col("id").alias("v"))).groupBy(F.col("w").alias("id")).agg(F.min("v").alias("parent"))
-        newest = reliable(found.join(seen.rows().select("id"), "id", "left_anti").withColumn("depth", F.lit(depth)))
+        newest = stored(found.join(seen.rows().select("id"), "id", "left_anti").withColumn("depth", F.lit(depth)))
         seen.add(newest)
     table.release()
     # One shuffle gathers the many small levels of a deep search.
-    return reliable(seen.rows().repartition("id"))
+    return stored(seen.rows().repartition("id"))
 
 
 def ancestors(forest: DataFrame) -> list[DataFrame]:
     """Tables ``id, up`` with every vertex's ancestor 1, 2, 4, ... levels above it, as far as there are any."""
-    levels = [reliable(forest.where(F.col("parent").isNotNull()).select("id", F.col("parent").alias("up")))]
+    levels = [stored(forest.where(F.col("parent").isNotNull()).select("id", F.col("parent").alias("up")))]
     while levels[-1].take(1):
         half = levels[-1]
-        levels.append(reliable(half.join(half.select(F.col("id").alias("up"), F.col("up").alias("further")), "up").select("id", F.col("further").alias("up"))))
+        levels.append(stored(half.join(half.select(F.col("id").alias("up"), F.col("up").alias("further")), "up").select("id", F.col("further").alias("up"))))
     return levels[:-1]
 
 
@@ -63,7 +63,7 @@ def _circle_tops(outside: DataFrame, levels: list[DataFrame]) -> DataFrame:
         for end in "xy":
             state = state.join(levels[k].select(F.col("id").alias(end), F.col("up").alias(f"{end}_up")), end, "left")
         apart = F.col("x_up").isNotNull() & (F.col("x_up") != F.col("y_up"))
-        state = reliable(
+        state = stored(
             state.select(
                 "u", "v", *(F.when(apart, F.col(f"{end}_up")).otherwise(F.col(end)).alias(end) for end in "xy"),
                 F.when(apart, F.col("depth") - 2**k).otherwise(F.col("depth")).alias("depth"),
@@ -74,10 +74,10 @@ def _circle_tops(outside: DataFrame, levels: list[DataFrame]) -> DataFrame:
 
 def _lowest_below(values: DataFrame, levels: list[DataFrame]) -> DataFrame:
     """``id, low``: the least ``low`` of ``values`` (``id, low``) among each vertex and all its descendants."""
-    state = reliable(values.groupBy("id").agg(F.min("low").alias("low")))
+    state = stored(values.groupBy("id").agg(F.min("low").alias("low")))
     for level in levels:
         raised = state.join(level, "id").select(F.col("up").alias("id"), "low")
-        state = reliable(state.unionByName(raised).groupBy("id").agg(F.min("low").alias("low")))
+        state = stored(state.unionByName(raised).groupBy("id").agg(F.min("low").alias("low")))
     return state
 
 
@@ -89,8 +89,8 @@ def cut_vertices(g: Graph, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     search for the forest, the number of rounds grows with the logarithm of its
     depth; a hub costs no more than its edges.
     """
-    pairs = reliable(simple_pairs(g))
-    components = reliable(connected_components(g))
+    pairs = stored(simple_pairs(g))
+    components = stored(connected_components(g))
     linked = components.join(pairs.select(F.explode(F.array("u", "v")).alias("id")).distinct(), "id", "left_semi")
     forest = spanning_forest(pairs, linked.where("id = component").select("id"), chunk)
     levels = ancestors(forest)
@@ -100,7 +100,7 @@ def cut_vertices(g: Graph, chunk: int = DEFAULT_CHUNK) -> DataFrame:
         side = forest.select(F.col("id").alias(end), F.col("parent").alias(f"p{end}"), F.col("depth").alias(f"d{end}"))
         placed = placed.join(side, end)
     in_tree = F.coalesce(F.col("pu") == F.col("v"), F.lit(False)) | F.coalesce(F.col("pv") == F.col("u"), F.lit(False))
-    circles = reliable(_circle_tops(reliable(placed.where(~in_tree)), levels))
+    circles = stored(_circle_tops(stored(placed.where(~in_tree)), levels))
     low = _lowest_below(circles.select(F.explode(F.array("u", "v")).alias("id"), F.col("top").alias("low")), levels)
 
     # A tree edge is named after its lower end. It shares a circle with the tree edge
@@ -108,7 +108,7 @@ def cut_vertices(g: Graph, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     tree = forest.where("depth > 0")
     upward = tree.join(low, "id").where(F.col("low") < F.col("depth") - 1).select(F.col("id").alias("src"), F.col("parent").alias("dst"))
     together = circles.select(F.col("u").alias("src"), F.col("v").alias("dst")).unionByName(upward)
-    groups = reliable(connected_components(Graph(tree.select("id"), together)))
+    groups = stored(connected_components(Graph(tree.select("id"), together)))
     held = tree.join(groups, "id").select(F.explode(F.array("id", "parent")).alias("id"), F.col("component").alias("group"))
     split = held.groupBy("id").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
     return components.join(split, "id", "left_semi").select("id", "component")

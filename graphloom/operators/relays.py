@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphloom.operators.messages import DEFAULT_CHUNK, SlicedTable
-from graphloom.session import reliable
+from graphloom.session import stored
 
 
 def earliest_arrivals(edges: DataFrame, sources: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
@@ -22,19 +22,19 @@ def earliest_arrivals(edges: DataFrame, sources: DataFrame, chunk: int = DEFAULT
     edges stay where they are, and those of a hub are spread over tasks. There are
     as many rounds as the longest chain of improvements has edges.
     """
-    timed = reliable(edges.where("src != dst").select("src", "dst", "at").distinct())
+    timed = stored(edges.where("src != dst").select("src", "dst", "at").distinct())
     table = SlicedTable(timed, key="src", spread_by="dst", chunk=chunk)
     kind = timed.schema["at"].dataType
-    reached = reliable(sources.select(F.col("id").alias("source"), "id", F.lit(None).cast(kind).alias("at")).distinct())
+    reached = stored(sources.select(F.col("id").alias("source"), "id", F.lit(None).cast(kind).alias("at")).distinct())
     newest = reached
     while newest.take(1):
         told = table.meet(newest.select("source", F.col("id").alias("src"), F.col("at").alias("since")))
         told = told.where(F.col("since").isNull() | (F.col("at") > F.col("since"))).where(F.col("dst") != F.col("source"))
-        offers = reliable(told.groupBy("source", F.col("dst").alias("id")).agg(F.min("at").alias("offer")))
+        offers = stored(told.groupBy("source", F.col("dst").alias("id")).agg(F.min("at").alias("offer")))
         known = reached.withColumn("known", F.lit(True)).join(offers, ["source", "id"], "full")
         better = F.col("known").isNull() | (F.col("offer") < F.col("at"))
         merged = known.select("source", "id", F.when(better, F.col("offer")).otherwise(F.col("at")).alias("at"), F.coalesce(better, F.lit(False)).alias("improved"))
-        merged = reliable(merged)
+        merged = stored(merged)
         reached, newest = merged.drop("improved"), merged.where("improved").drop("improved")
     others = reached.where("id != source")
     last = others.join(timed.withColumnRenamed("dst", "id"), ["id", "at"])

@@ -10,6 +10,7 @@ recomputed from the last reliable checkpoint.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -90,3 +91,15 @@ def reliable(df: DataFrame) -> DataFrame:
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's reliable folder and return what was written.
+
+    A checkpoint keeps the size that Spark estimated for its plan. Where a loop
+    joins its state with itself, these estimates are multiplied in every round,
+    until working with the numbers takes longer than the joins. A table that is
+    read back has its true size.
+    """
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/round-{uuid.uuid4()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
