@@ -18,11 +18,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from graphloom.session import reliable
+from graphloom.session import reliable, stored
 
 #: Bytes in the table of word counts, and in the table of line hashes. The tables
 #: are constants in the plan, which Spark also keeps as text, so they are small.
 COUNT_CELLS, LINE_CELLS = 1 << 15, 1 << 17
+#: Lines of so many different words get a second bitmap.
+LONG = 100
 #: Bits of a byte that can be read as an ASCII code.
 BITS = 7
 
@@ -48,6 +50,15 @@ def _bit(number: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
 
 
+def _parity(hashes: Column) -> Column:
+    """64 bits, each telling whether an odd number of words has it.
+
+    Two such bitmaps differ in no more bits than the sets differ in words. Unlike
+    a bitmap of the words present, this one does not fill up on long lines.
+    """
+    return F.aggregate(hashes, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(_bit(h)))
+
+
 def _table(cells: DataFrame, size: int) -> Column:
     """A constant with one byte per cell, from rows (cell, byte); others are 0.
 
@@ -88,13 +99,14 @@ def _described(docs: DataFrame, similarity: float) -> DataFrame:
     )
     size = F.size("hashes")
     prefix = size - F.ceil(size * F.lit(similarity) - 1e-9).cast("int") + 1
-    bitmap = F.aggregate("hashes", F.lit(0).cast("long"), lambda bits, h: bits.bitwiseOR(_bit(h)))
+    upper = F.filter("hashes", lambda h: h.bitwiseAND(64) != 0)
     described = hashed.select(
-        "key", "first", size.alias("size"), bitmap.alias("bitmap"),
-        F.slice(F.sort_array(ranked), 1, prefix).alias("prefix"),
+        "key", "first", size.alias("size"), _parity(F.col("hashes")).alias("bitmap"),
+        F.when(size >= LONG, _parity(upper)).alias("half"),
+        F.transform(F.slice(F.sort_array(ranked), 1, prefix), lambda w: F.shiftright(F.shiftleft(w, 32), 32).cast("int")).alias("prefix"),
         F.array_min("hashes").alias("low"), F.array_max("hashes").alias("high"),
     )
-    same = ["size", "bitmap", "prefix", "low", "high"]
+    same = ["size", "bitmap", "half", "prefix", "low", "high"]
     once = described.groupBy("key").agg(F.min("first").alias("first"), *[F.first(c).alias(c) for c in same])
     return once.select("first.*", "key", *same)
 
@@ -104,10 +116,13 @@ def _close(similarity: float) -> Column:
     a, b = F.abs("x.size"), F.abs("y.size")
     differing = a + b - 2 * _least_overlap(a, b, similarity)
     same_text = F.col("y.doc_id") == F.col("x.doc_id")
+    # Two long lines are told apart by 128 bits: those of one half of all words, and of the other.
+    whole, half = (F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}")) for c in ("bitmap", "half"))
+    halves = F.bit_count(half) + F.bit_count(half.bitwiseXOR(whole))
     return (
-        (F.bit_count(F.col("x.bitmap").bitwiseXOR(F.col("y.bitmap"))) <= differing)
+        ((F.col("y.doc_id") < F.col("x.doc_id")) | same_text & (F.col("y.line_no") < F.col("x.line_no")))
         & (F.least(a, b) >= F.greatest(a, b) * F.lit(similarity) - 1e-9)
-        & ((F.col("y.doc_id") < F.col("x.doc_id")) | same_text & (F.col("y.line_no") < F.col("x.line_no")))
+        & (F.coalesce(halves, F.bit_count(whole)) <= differing)
     )
 
 
@@ -117,8 +132,8 @@ def _verified(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame
     Most other lines lack a bit in a fixed-size table of the keys asked for, and
     are left out before anything is shuffled.
     """
-    pairs = reliable(pairs.distinct())
-    asked = pairs.select(F.explode(F.array("key", "other")).alias("key")).distinct()
+    pairs = stored(pairs.distinct())
+    asked = stored(pairs.select(F.explode(F.array("key", "other")).alias("key")).distinct())
     cell = _cell(F.shiftright("key", 20), LINE_CELLS)
     bit = _bit(F.pmod(F.shiftright("key", 40), F.lit(BITS))).cast("int")
     marks = _table(asked.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("byte")), LINE_CELLS)
@@ -145,17 +160,17 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     # First the leaders: the earliest line of those with the same lowest or highest hash.
     met = []
     for trait in ("low", "high"):
-        first = F.min(F.struct("doc_id", "line_no", "key", "size", "bitmap")).alias("first")
+        first = F.min(F.struct("doc_id", "line_no", "key", "size", "bitmap", "half")).alias("first")
         leaders = lines.groupBy(trait).agg(first, F.count("*").alias("n")).where("n > 1").select(trait, "first.*")
         shared = F.col(f"x.{trait}") == F.col(f"y.{trait}")
         met.append(lines.alias("x").join(reliable(leaders).alias("y"), shared & _close(similarity)).select(*ends))
-    settled = reliable(_verified(docs, met[0].unionByName(met[1]), similarity))
+    settled = stored(_verified(docs, met[0].unionByName(met[1]), similarity))
 
     # Then every line that is left, against all earlier lines. Both sides are one
     # table, shuffled once; a negative size marks a line that is settled.
     marked = lines.join(settled.withColumn("settled", F.lit(True)), "key", "left")
     signed = F.when(F.col("settled"), -F.col("size")).otherwise(F.col("size")).alias("size")
-    prefixes = marked.select("doc_id", "line_no", signed, "bitmap", F.posexplode("prefix").alias("at", "word"))
+    prefixes = marked.select("doc_id", "line_no", signed, "bitmap", "half", F.posexplode("prefix").alias("at", "word"))
     a, b = F.abs("x.size"), F.abs("y.size")
     reach = 1 + F.least(a - F.col("x.at") - 1, b - F.col("y.at") - 1) + F.least("x.at", "y.at")
     wanted = F.when(F.col("x.size") + 0 * F.col("y.size") > 0, _close(similarity) & (reach >= _least_overlap(a, b, similarity)))
@@ -168,7 +183,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     for side, name in (("x", "key"), ("y", "other")):
         met = met.join(lines.select(F.col("doc_id").alias(f"{side}_doc_id"), F.col("line_no").alias(f"{side}_line_no"), F.col("key").alias(name)), [f"{side}_doc_id", f"{side}_line_no"])
     met = met.select("key", "other")
-    found = _verified(docs, met, similarity)
+    found = stored(_verified(docs, met, similarity))
 
     gone = settled.unionByName(found).distinct().withColumn("gone", F.lit(True))
     fate = reliable(lines.select("key", F.struct("doc_id", "line_no").alias("first")).join(gone, "key", "left"))
