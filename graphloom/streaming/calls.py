@@ -10,10 +10,13 @@ key counts).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from graphloom.operators import bursts
 from graphloom.sources.tables import SCHEMAS
 
 
@@ -96,10 +99,23 @@ def track_degree_counts(
     :func:`current_degree_counts` never reads more than that many batches.
     """
     updates = degree_count_updates(spark, source_dir, subscribers, max_files_per_trigger)
+    return _keep_changes(updates, updates_path, checkpoint_path, _latest, snapshot_every, available_now)
+
+
+def _keep_changes(
+    updates: DataFrame,
+    updates_path: str,
+    checkpoint_path: str,
+    latest: Callable[[DataFrame], DataFrame],
+    snapshot_every: int,
+    available_now: bool,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> StreamingQuery:
+    """Write the changed rows of every batch, and regularly the ``latest`` row of each key."""
     root = updates_path.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/changes/batch={batch_id}")
+        prepare(batch).write.mode("overwrite").parquet(f"{root}/changes/batch={batch_id}")
         if batch_id % snapshot_every == 0:
             session = batch.sparkSession
             before = max(0, batch_id - snapshot_every + 1)
@@ -108,13 +124,9 @@ def track_degree_counts(
             if batch_id:
                 last = f"{root}/snapshots/batch={batch_id - snapshot_every}"
                 rows = rows.unionByName(session.read.option("basePath", f"{root}/snapshots").parquet(last))
-            _latest(rows).write.mode("overwrite").parquet(f"{root}/snapshots/batch={batch_id}")
+            latest(rows).write.mode("overwrite").parquet(f"{root}/snapshots/batch={batch_id}")
 
-    writer = (
-        updates.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(write_batch)
-    )
+    writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path).foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -126,10 +138,58 @@ def _latest(rows: DataFrame) -> DataFrame:
 
 def current_degree_counts(spark: SparkSession, updates_path: str) -> DataFrame:
     """The latest ``id, inDegree, outDegree`` per subscriber: the newest snapshot and the changes since."""
+    return _current(spark, updates_path, _latest)
+
+
+def _current(spark: SparkSession, updates_path: str, latest: Callable[[DataFrame], DataFrame]) -> DataFrame:
     root = updates_path.rstrip("/")
     snapshots = spark.read.parquet(f"{root}/snapshots")
     newest = snapshots.agg(F.max("batch")).first()[0]
     changes = spark.read.parquet(f"{root}/changes")
-    if newest is None:  # no subscriber had a call when the last snapshot was written
-        return _latest(changes)
-    return _latest(changes.where(F.col("batch") > newest).unionByName(snapshots.where(F.col("batch") == newest)))
+    if newest is None:  # there was nothing to keep when the last snapshot was written
+        return latest(changes)
+    return latest(changes.where(F.col("batch") > newest).unionByName(snapshots.where(F.col("batch") == newest)))
+
+
+def watch_bursts(
+    spark: SparkSession,
+    source_dir: str,
+    subscribers: DataFrame,
+    alerts_path: str,
+    checkpoint_path: str,
+    least: int = 5,
+    span_minutes: int = 30,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+    snapshot_every: int = 100,
+) -> StreamingQuery:
+    """Watch the call stream for subscribers who make ``least`` calls within ``span_minutes``.
+
+    Every micro-batch writes the periods whose calls it changed, so an alert is up
+    as soon as its calls are in, and a late call corrects it. The state holds
+    the different calls of each caller and period, so copies change nothing. It has
+    no watermark, because calls may arrive days late. Read the alerts with
+    :func:`current_bursts`.
+    """
+    span = span_minutes * 60_000_000
+    calls = _call_stream(spark, source_dir, max_files_per_trigger)
+    known = calls.join(subscribers.select(F.col("id").alias("src")), "src", "left_semi")
+    events = known.select(F.col("src").alias("id"), F.col("call_id").alias("key"), F.unix_micros("started_at").alias("at"))
+    state = bursts.in_periods(events, span).groupBy("id", "period").agg(F.collect_set(F.struct("at", "key")).alias("calls"))
+
+    def alerts(batch: DataFrame) -> DataFrame:
+        found = bursts.pieces(batch.where(F.size("calls") >= least).select("id", "period", F.inline("calls")), least, span)
+        return found.groupBy("id", "period").agg(F.collect_list(F.struct("started_at", "ended_at", "reach", "calls")).alias("pieces"))
+
+    return _keep_changes(state, alerts_path, checkpoint_path, _latest_pieces, snapshot_every, available_now, alerts)
+
+
+def _latest_pieces(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("id", "period").agg(F.max_by("pieces", "batch").alias("pieces"))
+
+
+def current_bursts(spark: SparkSession, alerts_path: str) -> DataFrame:
+    """``id, started_at, ended_at, calls`` of every burst in the calls that have arrived so far."""
+    parts = _current(spark, alerts_path, _latest_pieces).select("id", F.inline("pieces"))
+    times = [F.timestamp_micros(c).alias(c) for c in ("started_at", "ended_at")]
+    return bursts.joined(parts, "id").select("id", *times, "calls")
