@@ -2,10 +2,10 @@
 
 A cluster is any ``least`` events of an owner, two or more, that begin within ``span``; clusters
 that share an event form one burst. Whether an event belongs to a cluster depends
-only on events at most one span away. Time is therefore cut into periods of one
-span, each is judged with copies of its neighbours' events, and only the few
-pieces found per period are joined over an owner's whole time. So no task sorts
-all events of a busy owner.
+only on events at most one span away. Time is therefore cut into periods of a few
+spans, each is judged with copies of the events up to one span around it, and only
+the few pieces found per period are joined over an owner's whole time. So no task
+sorts all events of a busy owner.
 """
 
 from __future__ import annotations
@@ -14,10 +14,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Spans in a period. With more, fewer events have copies, but one task compares more of an owner's events.
+SPANS = 8
+
+
 def in_periods(events: DataFrame, span: int) -> DataFrame:
-    """``id, period, at, key`` of each event (id, key, at) in its own period and both neighbours."""
-    own = F.floor(F.col("at") / F.lit(span)).cast("long")
-    return events.select("id", F.explode(F.sequence(own - 1, own + 1)).alias("period"), "at", "key")
+    """``id, period, at, key`` of each event (id, key, at) in every period that reaches to within a span of it."""
+    period = lambda at: F.floor(at / F.lit(SPANS * span)).cast("long")
+    near = F.sequence(period(F.col("at") - span), period(F.col("at") + span))
+    return events.select("id", F.explode(near).alias("period"), "at", "key")
 
 
 def pieces(events: DataFrame, least: int, span: int) -> DataFrame:
@@ -31,7 +36,7 @@ def pieces(events: DataFrame, least: int, span: int) -> DataFrame:
     end = F.lead("at", least - 1).over(order)
     cluster = events.withColumn("cluster_end", F.when(end - F.col("at") <= span, end))
     reach = F.max("cluster_end").over(order.rowsBetween(1 - least, 0))
-    own = F.floor(F.col("at") / F.lit(span)) == F.col("period")
+    own = F.floor(F.col("at") / F.lit(SPANS * span)) == F.col("period")
     crowded = cluster.withColumn("reach", reach).where(own & F.col("reach").isNotNull())
     single = crowded.select("id", "period", F.col("at").alias("started_at"), F.col("at").alias("ended_at"), "reach", F.lit(1).cast("long").alias("calls"))
     return joined(single, "id", "period")

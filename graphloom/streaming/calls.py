@@ -11,10 +11,11 @@ key counts).
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from graphloom.operators import bursts
 from graphloom.sources.tables import SCHEMAS
@@ -109,28 +110,43 @@ def _keep_changes(
     latest: Callable[[DataFrame], DataFrame],
     snapshot_every: int,
     available_now: bool,
-    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
     """Write the changed rows of every batch, and regularly the ``latest`` row of each key."""
-    root = updates_path.rstrip("/")
+    return _each_batch(
+        updates.writeStream.outputMode("update"),
+        lambda batch, batch_id: _store(batch, batch_id, updates_path.rstrip("/"), latest, snapshot_every),
+        checkpoint_path,
+        available_now,
+    )
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        prepare(batch).write.mode("overwrite").parquet(f"{root}/changes/batch={batch_id}")
-        if batch_id % snapshot_every == 0:
-            session = batch.sparkSession
-            before = max(0, batch_id - snapshot_every + 1)
-            changes = [f"{root}/changes/batch={n}" for n in range(before, batch_id + 1)]
-            rows = session.read.option("basePath", f"{root}/changes").parquet(*changes)
-            if batch_id:
-                last = f"{root}/snapshots/batch={batch_id - snapshot_every}"
-                rows = rows.unionByName(session.read.option("basePath", f"{root}/snapshots").parquet(last))
-            latest(rows).write.mode("overwrite").parquet(f"{root}/snapshots/batch={batch_id}")
-
-    writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path).foreachBatch(write_batch)
+
+def _each_batch(
+    writer: DataStreamWriter, write_batch: Callable[[DataFrame, int], None], checkpoint_path: str, available_now: bool
+) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint_path).foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def _store(
+    rows: DataFrame, batch_id: int, root: str, latest: Callable[[DataFrame], DataFrame], snapshot_every: int
+) -> None:
+    """Write the ``rows`` of a batch, and a snapshot of all batches so far if one is due."""
+    rows.write.mode("overwrite").parquet(f"{root}/changes/batch={batch_id}")
+    if batch_id % snapshot_every == 0:
+        since = _stored(rows.sparkSession, root, max(0, batch_id - snapshot_every), batch_id, bool(batch_id))
+        latest(since).write.mode("overwrite").parquet(f"{root}/snapshots/batch={batch_id}")
+
+
+def _stored(spark: SparkSession, root: str, first: int, last: int, snapshot: bool = True) -> DataFrame:
+    """Rows of the batches ``first`` to ``last``, the first one from its snapshot if there is one."""
+    changes = [f"{root}/changes/batch={n}" for n in range(first + snapshot, last + 1)]
+    parts = [spark.read.option("basePath", f"{root}/changes").parquet(*changes)] if changes else []
+    if snapshot:
+        parts.append(spark.read.option("basePath", f"{root}/snapshots").parquet(f"{root}/snapshots/batch={first}"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _latest(rows: DataFrame) -> DataFrame:
     latest = rows.groupBy("id").agg(F.max_by(F.struct("inDegree", "outDegree"), F.col("batch")).alias("c"))
     return latest.select("id", "c.inDegree", "c.outDegree")
@@ -166,22 +182,37 @@ def watch_bursts(
     """Watch the call stream for subscribers who make ``least`` calls within ``span_minutes``.
 
     Every micro-batch writes the periods whose calls it changed, so an alert is up
-    as soon as its calls are in, and a late call corrects it. The state holds
-    the different calls of each caller and period, so copies change nothing. It has
-    no watermark, because calls may arrive days late. Read the alerts with
-    :func:`current_bursts`.
+    as soon as its calls are in, and a late call corrects it. Calls may arrive days
+    late, so all that have come are kept, as files under ``alerts_path/calls``; a
+    batch reads back those from around the times of its own calls. Copies of a call
+    change nothing. Read the alerts with :func:`current_bursts`.
     """
     span = span_minutes * 60_000_000
+    root = alerts_path.rstrip("/")
     calls = _call_stream(spark, source_dir, max_files_per_trigger)
     known = calls.join(subscribers.select(F.col("id").alias("src")), "src", "left_semi")
     events = known.select(F.col("src").alias("id"), F.col("call_id").alias("key"), F.unix_micros("started_at").alias("at"))
-    state = bursts.in_periods(events, span).groupBy("id", "period").agg(F.collect_set(F.struct("at", "key")).alias("calls"))
 
-    def alerts(batch: DataFrame) -> DataFrame:
-        found = bursts.pieces(batch.where(F.size("calls") >= least).select("id", "period", F.inline("calls")), least, span)
-        return found.groupBy("id", "period").agg(F.collect_list(F.struct("started_at", "ended_at", "reach", "calls")).alias("pieces"))
-
-    return _keep_changes(state, alerts_path, checkpoint_path, _latest_pieces, snapshot_every, available_now, alerts)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        _store(batch, batch_id, f"{root}/calls", _different_calls, snapshot_every)
+        came = session.read.schema(batch.schema).parquet(f"{root}/calls/changes/batch={batch_id}")
+        first, last = came.agg(F.min("at"), F.max("at")).first()
+        around = (bursts.SPANS + 2) * span  # a period and the span on either side of it
+        so_far = _stored(session, f"{root}/calls", batch_id - batch_id % snapshot_every, batch_id).drop("batch")
+        near = so_far.where(F.col("at").between((first or 0) - around, (last or 0) + around)).distinct()
+        changed = bursts.in_periods(came, span).select("id", "period").distinct()
+        crowd = bursts.in_periods(near, span).join(changed, ["id", "period"], "left_semi")
+        found = bursts.pieces(crowd, least, span).groupBy("id", "period")
+        alerts = found.agg(F.collect_list(F.struct("started_at", "ended_at", "reach", "calls")).alias("pieces"))
+        _store(alerts, batch_id, root, _latest_pieces, snapshot_every)
+
+    return _each_batch(events.writeStream, write_batch, checkpoint_path, available_now)
+
+
+def _different_calls(rows: DataFrame) -> DataFrame:
+    """Each call once, in order of time, so that a reader of a few days can skip most files."""
+    return rows.select("id", "key", "at").distinct().sort("at")
 
 
 def _latest_pieces(rows: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """Bursts of calls against a plain version that looks at every cluster, in one go and as a stream."""
 
+import os
 import random
 from datetime import datetime, timedelta, timezone
 
-from graphloom.operators.bursts import bursts
+from graphloom.operators.bursts import bursts, in_periods
 from graphloom.sources.tables import SCHEMAS
 from graphloom.streaming import calls as call_streams
 
@@ -40,6 +41,11 @@ def test_bursts(spark):
         assert len(got) == len(set(got)) and set(got) == plain_bursts(events, least, span)
 
 
+def test_few_events_are_copied(spark):
+    events = spark.range(1000).selectExpr("id % 7 AS id", "id AS key", "id * 11 AS at")
+    assert in_periods(events, 30).count() < 1.5 * 1000
+
+
 def test_stream_corrects_its_alerts_over_restarts(spark, scratch):
     zero = datetime(2024, 3, 1, tzinfo=timezone.utc)
     events = made_up_events()
@@ -59,3 +65,5 @@ def test_stream_corrects_its_alerts_over_restarts(spark, scratch):
         got = call_streams.current_bursts(spark, f"{scratch}/alerts").selectExpr("id", "unix_seconds(started_at)", "unix_seconds(ended_at)", "calls")
         start = int(zero.timestamp())
         assert sorted((r[0], (r[1] - start) // 60, (r[2] - start) // 60, r[3]) for r in got.collect()) == sorted(plain_bursts(seen, 5, 30))
+    # Calls lie in files: state in memory would grow with every caller and period ever seen.
+    assert not os.path.exists(f"{scratch}/ck/state")
