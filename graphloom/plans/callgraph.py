@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from graphloom.operators import communities, pagerank, triangles
 from graphloom.operators.graph import Graph, endpoints_known
+from graphloom.operators.messages import loop_partitions
 from graphloom.operators.overlaps import overlaps
 from graphloom.operators.reach import reach_sizes
 from graphloom.operators.relays import earliest_arrivals
@@ -113,14 +114,19 @@ def overlapping_calls(spark: SparkSession, data_dir: str, bucket_minutes: int =
     call. No task compares more of a subscriber's calls than one time bucket holds.
     """
     second = 1_000_000
-    calls = read_table(spark, data_dir, "calls").where("relationship > 0").dropDuplicates(["call_id"])
-    calls = calls.select("call_id", F.explode(F.array_distinct(F.array("src", "dst"))).alias("owner"), F.unix_micros("started_at").alias("start"), "relationship")
+    records = read_table(spark, data_dir, "calls").where("relationship > 0").withColumn("start", F.unix_micros("started_at"))
+    seen = records.agg(F.count(F.lit(1)).alias("n"), F.max("start").alias("latest")).first()
+    partitions = loop_partitions(spark, 2 * seen["n"], per_partition=500_000)
+    calls = records.select("call_id", "src", "dst", "start", "relationship").repartition(partitions, "call_id").dropDuplicates(["call_id"])
     # Nothing can begin to overlap after the last call has started, so longer calls end there.
-    latest = calls.agg(F.max("start")).first()[0] or 0
-    length = F.least("relationship", F.floor((F.lit(latest) - F.col("start")) / second).cast("long") + 1)
-    known = calls.join(read_table(spark, data_dir, "subscribers"), F.col("owner") == F.col("id"), "left_semi")
-    found = overlaps(known.select("owner", F.col("call_id").alias("key"), "start", (F.col("start") + length * second).alias("end")), bucket_minutes * 60 * second)
-    return found.select(
+    length = F.least("relationship", F.floor((F.lit(seen["latest"] or 0) - F.col("start")) / second).cast("long") + 1)
+    ends = calls.select(
+        F.explode(F.array_distinct(F.array("src", "dst"))).alias("owner"), F.col("call_id").alias("key"), "start", (F.col("start") + length * second).alias("end")
+    )
+    found = overlaps(ends.where("owner IS NOT NULL"), bucket_minutes * 60 * second, partitions)
+    # Few have overlapping calls, so outside numbers are left out last.
+    known = found.join(read_table(spark, data_dir, "subscribers"), F.col("owner") == F.col("id"), "left_semi")
+    return known.select(
         F.col("owner").alias("id"), F.col("overlapping").alias("overlapping_calls"), "most_at_once", F.timestamp_micros("first_at").alias("first_at")
     )
 

@@ -49,3 +49,11 @@ def test_relays(spark):
     got = earliest_arrivals(spark.createDataFrame(edges, "src long, dst long, at long"), sources, chunk=5).collect()
     assert {tuple(r) for r in got} == set().union(*(plain_arrivals(edges, s) for s in (0, 1, 50, 999)))
     assert len(got) == len({(r.source, r.id) for r in got})
+
+
+def test_overlaps_are_sorted_in_as_many_parts_as_asked(spark):
+    rows = spark.range(600).selectExpr("id % 40 AS owner", "id AS key", "id AS start", "id + 50 AS end")
+    found = overlaps(rows, 30, partitions=9)
+    plan = found._jdf.queryExecution().toString()
+    assert plan.count("hashpartitioning(owner") and ", 9), REPARTITION_BY_NUM" in plan
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, overlaps(rows, 30).collect()))
