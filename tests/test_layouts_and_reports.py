@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from graphloom.functions.casts import lenient_double, lenient_int
 from graphloom.operators import communities, pagerank, tables, triangles
 from graphloom.operators.graph import Graph
-from graphloom.operators.messages import loop_partitions
+from graphloom.operators.messages import SlicedTable, loop_partitions
 from graphloom.plans import callgraph, extract, reports, socialgraph
 from graphloom.sources.tables import read_table
 from tests.graphs import graph_of, model_pagerank_fixed, model_triangles
@@ -69,6 +69,17 @@ def test_core_numbers_match_peeling(spark):
     assert {r["id"]: r["core"] for r in communities.core_numbers(graph_of(spark, ids, edges), chunk=7).collect()} == want
 
 
+def test_core_numbers_pass_on_only_what_changed(spark, monkeypatch):
+    # The two ends of a path lose a neighbour's support one after the other.
+    ids = list(range(20))
+    told = []
+    meet = SlicedTable.meet
+    monkeypatch.setattr(SlicedTable, "meet", lambda self, small: told.append(small.count()) or meet(self, small))
+    cores = communities.core_numbers(graph_of(spark, ids, [(i, i + 1) for i in ids[:-1]])).collect()
+    assert {r["core"] for r in cores} == {1}
+    assert sum(told) < 3 * len(ids) < len(told) * len(ids)
+
+
 def test_ties_carry_on_beyond_the_last_place(spark):
     values = [9.0, 5.0, 5.0 - 4e-9, 5.0 - 8e-9, 3.0, 1.0, 1.0, 1.0]
     df = spark.createDataFrame([(100 - i, v) for i, v in enumerate(values)], "id long, score double")
