@@ -43,7 +43,8 @@ class EdgeLayout:
 
     def __init__(self, edges: DataFrame, chunk: int = DEFAULT_CHUNK, partitions: int | None = None):
         spark = edges.sparkSession
-        pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("c"))
+        # The pairs are read three times; the edges they come from may need several shuffles.
+        pairs = reliable(edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("c")))
         per_src = pairs.groupBy("src").agg(
             F.sum("c").alias("out_degree"), F.count(F.lit(1)).alias("fanout")
         )
@@ -69,15 +70,11 @@ class EdgeLayout:
                 "k_dst",
             )
         )
-        # The reliable copy bounds the lineage; re-partitioning it with an
-        # explicit count and caching the result gives a relation whose hash
-        # partitioning Spark knows, so every round's join shuffles only the
+        # The reliable copies of pairs and slices bound the lineage; re-partitioning
+        # with an explicit count and caching the result gives a relation whose
+        # hash partitioning Spark knows, so every round's join shuffles only the
         # senders and reads the edges where they are.
-        self.edges = (
-            reliable(laid)
-            .repartition(partitions, "src", "salt")
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
+        self.edges = laid.repartition(partitions, "src", "salt").persist(StorageLevel.MEMORY_AND_DISK)
         self.slices = slices.select("id", "k")
 
     def release(self) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from graphloom.functions.casts import lenient_double, lenient_int
 from graphloom.operators import communities, pagerank, tables, triangles
 from graphloom.operators.graph import Graph
-from graphloom.operators.messages import SlicedTable, loop_partitions
+from graphloom.operators.messages import EdgeLayout, SlicedTable, loop_partitions
 from graphloom.plans import callgraph, extract, reports, socialgraph
 from graphloom.sources.tables import read_table
 from tests.graphs import graph_of, model_pagerank_fixed, model_triangles
@@ -36,6 +36,20 @@ def test_converged_pagerank_on_a_two_way_star(spark):
     assert max(abs(got[v] / want[v] - 1) for v in ids) < 1e-4
 
 
+def test_edge_layout_reads_the_edges_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def watch(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    edges = graph_of(spark, [1, 2, 3], [(1, 2), (1, 2), (2, 3)]).edges.select("src", "dst")
+    layout = EdgeLayout(edges.mapInArrow(watch, edges.schema))
+    assert layout.edges.count() == 2
+    assert seen.value == 3
+
+
 def test_wedges_dealt_out_give_the_same_triangles(spark):
     rng = random.Random(3)
     ids = list(range(25))
