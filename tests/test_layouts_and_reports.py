@@ -36,6 +36,19 @@ def test_converged_pagerank_on_a_two_way_star(spark):
     assert max(abs(got[v] / want[v] - 1) for v in ids) < 1e-4
 
 
+def test_converged_pagerank_estimates_the_slow_tail(spark, monkeypatch):
+    rng = random.Random(11)
+    ids = list(range(60))
+    edges = [(a, rng.choice(ids)) for a in ids[:50] for _ in range(5)] + [(55, 55), (55, 56), (56, 57)]
+    rounds = []
+    spread = EdgeLayout.spread
+    monkeypatch.setattr(EdgeLayout, "spread", lambda *args: rounds.append(1) or spread(*args))
+    got = {r["id"]: r["pagerank"] for r in pagerank.pagerank_converged(graph_of(spark, ids, edges)).collect()}
+    want = model_pagerank_fixed(ids, edges, rounds=300)
+    assert max(abs(got[v] / want[v] - 1) for v in ids) < 1e-4
+    assert len(rounds) <= 40
+
+
 def test_edge_layout_reads_the_edges_once(spark):
     seen = spark.sparkContext.accumulator(0)
 
