@@ -116,6 +116,14 @@ def test_ties_carry_on_beyond_the_last_place(spark):
     assert places(20) == [100, 97, 98, 99, 96, 93, 94, 95]
 
 
+def test_long_ties_are_followed_and_short_ones_need_no_full_ranking(spark, monkeypatch):
+    rows = [(200 - i, 5.0 - i * 1e-10) for i in range(150)]
+    df = spark.createDataFrame(rows, "id long, score double")
+    assert tables.top_k_tied(df, 1, "score", "id", 1e-9).first()["id"] == 51
+    monkeypatch.setattr(tables, "rank_rows", None)
+    assert tables.top_k_tied(df, 1, "score", "id", 1e-12).first()["id"] == 200
+
+
 def test_line_terminators_are_no_part_of_a_number(spark):
     df = spark.createDataFrame([("12\u0085",), ("12 ",), ("12\n",), (" 12 ",)], "t string")
     got = df.select(lenient_int("t"), lenient_double("t")).collect()
