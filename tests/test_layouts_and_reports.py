@@ -124,6 +124,16 @@ def test_long_ties_are_followed_and_short_ones_need_no_full_ranking(spark, monke
     assert tables.top_k_tied(df, 1, "score", "id", 1e-12).first()["id"] == 200
 
 
+@pytest.mark.parametrize("report", ["call_graph_report"])
+def test_reports_keep_only_the_ends_of_edges(spark, smallest, scratch, monkeypatch, report):
+    def stop(kept):
+        raise InterruptedError(kept.columns)
+
+    monkeypatch.setattr(reports, "reliable", stop)
+    with pytest.raises(InterruptedError, match="^.'src', 'dst'.$"):
+        getattr(reports, report)(spark, smallest, scratch)
+
+
 def test_line_terminators_are_no_part_of_a_number(spark):
     df = spark.createDataFrame([("12\u0085",), ("12 ",), ("12\n",), (" 12 ",)], "t string")
     got = df.select(lenient_int("t"), lenient_double("t")).collect()
