@@ -124,7 +124,7 @@ def test_long_ties_are_followed_and_short_ones_need_no_full_ranking(spark, monke
     assert tables.top_k_tied(df, 1, "score", "id", 1e-12).first()["id"] == 200
 
 
-@pytest.mark.parametrize("report", ["call_graph_report"])
+@pytest.mark.parametrize("report", ["call_graph_report", "social_graph_report"])
 def test_reports_keep_only_the_ends_of_edges(spark, smallest, scratch, monkeypatch, report):
     def stop(kept):
         raise InterruptedError(kept.columns)
