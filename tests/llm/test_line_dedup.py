@@ -45,6 +45,29 @@ def test_variants_copies_and_odd_rows(spark):
     assert line_dedup.drop_repeated_lines(frame.limit(0)).count() == 0
 
 
+def test_many_variants_of_one_line_are_not_all_paired(spark, monkeypatch):
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(50)]
+    docs = []
+    for d in range(1500):
+        line = list(base)
+        for at in rng.sample(range(50), rng.choice([1, 2, 3, 4, 5, 6, 7])):
+            line[at] = f"v{rng.randrange(5000)}"
+        docs.append((d, " ".join(line)))
+    compared = []
+
+    def counted(df, keep=line_dedup.stored):
+        kept = keep(df)
+        if kept.columns == ["key", "other"]:
+            compared.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(line_dedup, "stored", counted)
+    got = line_dedup.repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.line_no) for r in got} == plain_repeats(docs)
+    assert 0 < sum(compared) < 20 * len(docs), compared
+
+
 def test_corpus_tables(spark, data_root):
     for folder in ("sf0.001", "odd"):
         docs = [(r.doc_id, r.text) for r in jobs.table(spark, f"{data_root}/{folder}", "documents").collect()]
