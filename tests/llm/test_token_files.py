@@ -1,7 +1,9 @@
 import random
 import zlib
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -76,3 +78,17 @@ def test_a_file_has_many_stripes_and_filters_skip_rows(spark, scratch):
     assert rows_read("doc_id >= 0") == 200_000
     assert 0 < rows_read("doc_id = 123456") <= 5_000
     assert rows_read("doc_id = 123457") <= 5_000  # at most one false positive among 200 groups is likely
+
+
+def test_pieces_that_come_again_are_encoded_once():
+    calls = []
+
+    def encode(pieces):
+        calls.append(pieces)
+        return [np.array([ord(c) for c in p], "<u4").tobytes() for p in pieces]
+
+    ids, bounds = bpe.encode_pieces(pa.array(["ab c ab", None, "c\n\tab "]), encode, [])
+    assert ["".join(map(chr, ids[a:b])) for a, b in pairwise(bounds)] == ["abcab", "", "cab"]
+    assert sorted(p for c in calls for p in c if p) == ["ab", "c"]
+    ids, bounds = bpe.encode_pieces(pa.array(["ab c", None]), encode, ["b c"])
+    assert ["".join(map(chr, ids[a:b])) for a, b in pairwise(bounds)] == ["ab c", ""]
