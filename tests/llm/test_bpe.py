@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -57,3 +58,15 @@ def test_corpus_tables(spark, data_root, library):
         assert len(got) >= len(texts)
         for row in got:
             assert row.n_tokens == len(library.encode(texts[row.doc_id] or "", add_special_tokens=False).ids)
+
+
+def test_a_batch_encodes_each_different_piece_once(tool, monkeypatch):
+    """Also where the texts hold other scripts, special tokens, every kind of white space, nulls or nothing."""
+    texts = [*ODD, None, " a\tb \n a\xa0b\x85c　d ", "The same words, the same words. " * 200, "The same words,", ""]
+    want = [tool.encode(t or "") for t in texts]
+    assert tool.encode_all(pa.array(texts)).to_pylist() == want
+    assert tool.encode_all(pa.array(texts)[3:9]).to_pylist() == want[3:9]
+    seen = []
+    monkeypatch.setattr(tool, "encode_many", lambda pieces: seen.extend(pieces) or [tool.encode(p) for p in pieces])
+    assert tool.encode_all(pa.array(texts)).to_pylist() == want
+    assert len(seen) == len(set(seen))
